@@ -29,6 +29,23 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_if_small(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """``bounded_broadcast`` for several frames, checked together in one Spark job."""
+    if not dfs:
+        return []
+    tagged = None
+    for i, df in enumerate(dfs):
+        part = df.limit(max_rows + 1).select(F.lit(i).alias("_side"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = {r["_side"]: r["n"] for r in tagged.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, df in enumerate(dfs)]
+
+
+def gameweek_keyed(df: DataFrame) -> DataFrame:
+    """Broadcast a table with at most one row per gameweek (a season has 38)."""
+    return F.broadcast(df)
+
+
 def version_order(*cols: str) -> Column:
     """A struct of ``cols`` whose natural order ranks versions (later is greater)."""
     return F.struct(*[F.col(c) for c in cols])

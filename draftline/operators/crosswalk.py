@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftline.functions.columns import normalise_name
-from draftline.functions.selection import bounded_broadcast
 
 MATCH_FIELDS = ["first_name", "second_name", "web_name", "element_type", "team"]
 NAME_FIELDS = ["first_name", "second_name", "web_name"]
@@ -24,9 +23,8 @@ NAME_FIELDS = ["first_name", "second_name", "web_name"]
 def crosswalk(draft_info: DataFrame, fantasy_info: DataFrame) -> DataFrame:
     """Every (draft id, fantasy id) pair whose five match fields are equal, nulls equal."""
     draft = draft_info.select(F.col("id").alias("draft_id"), "draft_rank", *MATCH_FIELDS).alias("d")
-    fantasy = bounded_broadcast(
-        fantasy_info.select(F.col("id").alias("fantasy_id"), *[F.col(c).alias(f"f_{c}") for c in MATCH_FIELDS])
-    )
+    # Both sides are player lists of similar size; the planner picks the join.
+    fantasy = fantasy_info.select(F.col("id").alias("fantasy_id"), *[F.col(c).alias(f"f_{c}") for c in MATCH_FIELDS])
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"f_{c}")) for c in MATCH_FIELDS])
     return draft.join(fantasy, cond, "inner").select(
         "draft_id", "fantasy_id", "draft_rank", *MATCH_FIELDS
@@ -58,7 +56,7 @@ def near_misses(draft_info: DataFrame, fantasy_info: DataFrame, pairs: DataFrame
         )
 
     d = normalised(draft_info, "d_", "draft_id")
-    f = bounded_broadcast(normalised(fantasy_info, "f_", "fantasy_id"))
+    f = normalised(fantasy_info, "f_", "fantasy_id")
     cond = reduce(
         lambda a, b: a & b,
         [F.col("d_element_type") == F.col("f_element_type"), F.col("d_team") == F.col("f_team")]

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftline.functions.columns import stat_label, sum_as_count, team_label
-from draftline.functions.selection import bounded_broadcast
 from draftline.operators.scoring import OTHER_STATS
 
 #: Stats the form guide can rank by, in menu order ("points" is the total with null as 0).
@@ -55,7 +54,7 @@ def monthly_tables(table: DataFrame, managers: DataFrame, months: Sequence[str]
     if months is not None:
         table = table.where(F.col("month").isin(list(months)))
     latest = table.groupBy("league_id", "month").agg(F.max("gw").alias("gw"))
-    rows = table.join(bounded_broadcast(latest), ["league_id", "month", "gw"], "left_semi")
+    rows = table.join(latest, ["league_id", "month", "gw"], "left_semi")
     return label_managers(rows, managers).select(
         "league_id",
         "month",
@@ -71,7 +70,7 @@ def monthly_tables(table: DataFrame, managers: DataFrame, months: Sequence[str]
 def latest_standings(table: DataFrame, managers: DataFrame) -> DataFrame:
     """Each league's season table at the latest gameweek any of its teams has."""
     latest = table.groupBy("league_id").agg(F.max("gw").alias("gw"))
-    rows = table.join(bounded_broadcast(latest), ["league_id", "gw"], "left_semi")
+    rows = table.join(latest, ["league_id", "gw"], "left_semi")
     return label_managers(rows, managers).select(
         "league_id", "gw", F.col("overall_rank").alias("pos"), "team_id", "manager", "overall_points"
     )

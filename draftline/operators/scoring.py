@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftline.functions.selection import bounded_broadcast
+from draftline.functions.selection import broadcast_if_small, gameweek_keyed
 
 OTHER_STATS = [
     "stats_minutes",
@@ -40,17 +40,21 @@ SCORED_COLUMNS = [
 ]
 
 
-def scored_picks(picks: DataFrame, pairs: DataFrame, stats: DataFrame, calendar: DataFrame) -> DataFrame:
+def scored_picks(
+    picks: DataFrame, pairs: DataFrame, stats: DataFrame, calendar: DataFrame, checked: bool = False
+) -> DataFrame:
     """One row per pick, crosswalk match, stats row and calendar row.
 
     Picks lacking any of the three vanish; a draft id with several fantasy
     matches yields several rows. ``points`` is the total with null as 0.
+    ``checked`` says the caller already marked ``pairs`` and ``stats`` for
+    broadcast where their size allows.
     """
-    players = bounded_broadcast(
-        pairs.select(F.col("draft_id").alias("element"), "fantasy_id", "web_name", "draft_rank")
-    )
-    stat_rows = bounded_broadcast(stats.withColumnRenamed("id", "fantasy_id"))
-    months = bounded_broadcast(calendar.select(F.col("id").alias("gw"), "month"))
+    if not checked:
+        pairs, stats = broadcast_if_small([pairs, stats])
+    players = pairs.select(F.col("draft_id").alias("element"), "fantasy_id", "web_name", "draft_rank")
+    stat_rows = stats.withColumnRenamed("id", "fantasy_id")
+    months = gameweek_keyed(calendar.select(F.col("id").alias("gw"), "month"))
     joined = (
         picks.select("league_id", "team_id", "gw", "element", "position", "played")
         .join(players, "element")
@@ -62,10 +66,12 @@ def scored_picks(picks: DataFrame, pairs: DataFrame, stats: DataFrame, calendar:
     )
 
 
-def player_gameweeks(stats: DataFrame, pairs: DataFrame, calendar: DataFrame) -> DataFrame:
+def player_gameweeks(stats: DataFrame, pairs: DataFrame, calendar: DataFrame, checked: bool = False) -> DataFrame:
     """Every stats row with a calendar row, named where the crosswalk knows the player."""
-    months = bounded_broadcast(calendar.select(F.col("id").alias("gw"), "month"))
-    players = bounded_broadcast(pairs.select("fantasy_id", "draft_id", "web_name", "draft_rank"))
+    if not checked:
+        (pairs,) = broadcast_if_small([pairs])
+    months = gameweek_keyed(calendar.select(F.col("id").alias("gw"), "month"))
+    players = pairs.select("fantasy_id", "draft_id", "web_name", "draft_rank")
     return (
         stats.withColumnRenamed("id", "fantasy_id")
         .join(months, "gw")
@@ -83,11 +89,15 @@ def player_gameweeks(stats: DataFrame, pairs: DataFrame, calendar: DataFrame) ->
     )
 
 
-def unscored_picks(picks: DataFrame, pairs: DataFrame, stats: DataFrame, calendar: DataFrame) -> DataFrame:
+def unscored_picks(
+    picks: DataFrame, pairs: DataFrame, stats: DataFrame, calendar: DataFrame, checked: bool = False
+) -> DataFrame:
     """Picks that yield no scored row, with the first reason that applies."""
-    players = bounded_broadcast(pairs.select(F.col("draft_id").alias("element"), "fantasy_id"))
-    stat_keys = bounded_broadcast(stats.select(F.col("id").alias("fantasy_id"), "gw", F.lit(True).alias("_has_stats")))
-    gws = bounded_broadcast(calendar.select(F.col("id").alias("gw"), F.lit(True).alias("_has_calendar")))
+    if not checked:
+        pairs, stats = broadcast_if_small([pairs, stats])
+    players = pairs.select(F.col("draft_id").alias("element"), "fantasy_id")
+    stat_keys = stats.select(F.col("id").alias("fantasy_id"), "gw", F.lit(True).alias("_has_stats"))
+    gws = gameweek_keyed(calendar.select(F.col("id").alias("gw"), F.lit(True).alias("_has_calendar")))
     keys = ["league_id", "team_id", "gw", "element"]
     checked = (
         picks.select(*keys, "played")

@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from draftline.functions.selection import broadcast_if_small
 from draftline.operators import crosswalk as xw
 from draftline.operators import loaders, reports, scoring
 from draftline.operators import standings as st
@@ -70,14 +71,26 @@ class League:
     def pairs(self) -> DataFrame:
         return xw.crosswalk(self.draft_info, self.fantasy_info)
 
+    @cached_property
+    def _dimensions(self) -> tuple[DataFrame, DataFrame]:
+        """The crosswalk and the stats, marked for broadcast after one joint size check."""
+        pairs, stats = broadcast_if_small([self.pairs, self.stats])
+        return pairs, stats
+
     @cached_property
     def scored(self) -> DataFrame:
-        return scoring.scored_picks(self.picks, self.pairs, self.stats, self.calendar)
+        pairs, stats = self._dimensions
+        return scoring.scored_picks(self.picks, pairs, stats, self.calendar, checked=True)
 
     @cached_property
     def gameweeks(self) -> DataFrame:
         return scoring.player_gameweeks(self.stats, self.pairs, self.calendar)
 
+    @cached_property
+    def unscored(self) -> DataFrame:
+        pairs, stats = self._dimensions
+        return scoring.unscored_picks(self.picks, pairs, stats, self.calendar, checked=True)
+
     @cached_property
     def standings(self) -> DataFrame:
         return st.standings(self.scored)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from draftline import schemas
 from draftline.functions.columns import stat_label
 from draftline.operators import crosswalk as xw
-from draftline.operators import reports, scoring
+from draftline.operators import reports
 from draftline.operators import standings as st
 from draftline.plans.model import League
 from draftline.sources.landed import Landing
@@ -58,8 +58,7 @@ def player_gameweeks(spark: SparkSession, root: str) -> DataFrame:
 
 def unscored_picks(spark: SparkSession, root: str) -> DataFrame:
     """Counted picks that drop out of the points reports, with the reason."""
-    lg = _league(spark, root)
-    return scoring.unscored_picks(lg.picks, lg.pairs, lg.stats, lg.calendar)
+    return _league(spark, root).unscored
 
 
 def team_gw_points(spark: SparkSession, root: str) -> DataFrame:
