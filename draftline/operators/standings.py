@@ -109,6 +109,27 @@ def standings(scored: DataFrame) -> DataFrame:
     return ranked.select(*STANDINGS_COLUMNS)
 
 
+def rank_movement(table: DataFrame) -> DataFrame:
+    """Each team's overall and monthly rank change since its previous scored gameweek.
+
+    Positive numbers are places gained. A team's first week has no previous
+    rank; a new month compares the monthly rank with the last week of the
+    previous month, as the table shown that week did.
+    """
+    prev = Window.partitionBy(*TEAM).orderBy("gw")
+    return table.select(
+        *TEAM,
+        "gw",
+        "month",
+        "overall_rank",
+        F.lag("gw").over(prev).alias("prev_gw"),
+        F.lag("overall_rank").over(prev).alias("prev_overall_rank"),
+        (F.lag("overall_rank").over(prev) - F.col("overall_rank")).alias("overall_change"),
+        "monthly_rank",
+        (F.lag("monthly_rank").over(prev) - F.col("monthly_rank")).alias("monthly_change"),
+    )
+
+
 def team_month_peak(table: DataFrame) -> DataFrame:
     """Per team and month: weeks, last gameweek, peak and final month-to-date points."""
     return table.groupBy(*TEAM, "month").agg(

@@ -92,6 +92,11 @@ def standings(spark: SparkSession, root: str) -> DataFrame:
     return _league(spark, root).standings
 
 
+def league_rank_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Places each team gained or lost in both league tables since its previous scored gameweek."""
+    return st.rank_movement(_league(spark, root).standings)
+
+
 def team_month_peak(spark: SparkSession, root: str) -> DataFrame:
     """Each team's peak and final month-to-date points per month."""
     return st.team_month_peak(_league(spark, root).standings).select(

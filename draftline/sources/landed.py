@@ -20,6 +20,9 @@ from draftline import schemas
 
 FORMATS = ("parquet", "json")
 
+#: Timestamp text in JSON landings: ISO-8601 with microseconds and offset, as the feeds fetch at microsecond precision.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 class Landing:
     """The landed feed tables under one root folder, optionally as of a moment.
@@ -54,7 +57,7 @@ class Landing:
         schema = schemas.LANDED[name]
         reader = self.spark.read.schema(schema)
         if self.fmt == "json":
-            df = reader.option("mode", "FAILFAST").json(self.path(name))
+            df = reader.option("mode", "FAILFAST").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(self.path(name))
         else:
             df = reader.parquet(self.path(name))
         df = df.select(*[F.col(f.name) for f in schema.fields])
@@ -76,6 +79,8 @@ class Landing:
         if self.fmt == "parquet" and self._is_single_file(path):
             reader = reader.option("pathGlobFilter", path.rsplit("/", 1)[1])
             path = self.root
+        if self.fmt == "json":
+            reader = reader.option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         df = reader.format(self.fmt).load(path)
         return df.select(*[F.col(f.name) for f in schema.fields])
 
@@ -121,4 +126,7 @@ def write_landing(tables: dict[str, DataFrame], root: str, fmt: str = "json", mo
     """Write feed tables as a landing folder that ``Landing(fmt=fmt)`` reads back."""
     for name, df in tables.items():
         suffix = ".parquet" if fmt == "parquet" else ""
-        df.write.mode(mode).format(fmt).save(f"{root.rstrip('/')}/{name}{suffix}")
+        writer = df.write.mode(mode).format(fmt)
+        if fmt == "json":
+            writer = writer.option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+        writer.save(f"{root.rstrip('/')}/{name}{suffix}")

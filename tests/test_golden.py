@@ -87,3 +87,17 @@ def test_unmatched_player_is_reported(spark, league_root):
 def test_squad_breakdown_counts_bench(spark, league_root):
     got = rows(reports.squad_points_breakdown(spark, league_root), "team_id", "gw", "starter_points", "bench_points")
     assert got[:4] == [(10, 1, 10, 2), (10, 2, 2, 3), (10, 3, 9, 6), (10, 4, -3, 0)]
+
+
+def test_rank_movement(spark, league_root):
+    got = rows(reports.league_rank_movement(spark, league_root), "team_id", "gw", "prev_overall_rank", "overall_change", "monthly_change")
+    assert got == [
+        (10, 1, None, None, None),
+        (10, 2, 1, -1, -1),
+        (10, 3, 2, 1, 1),
+        (10, 4, 1, -1, -1),
+        (20, 1, None, None, None),
+        (20, 2, 2, 1, 1),
+        (20, 3, 1, -1, -1),
+        (20, 4, 2, 1, 1),
+    ]
