@@ -58,14 +58,15 @@ def load_player_stats(
 ) -> DataFrame:
     """Live-score lines into ``player_stats``, flattened and typed.
 
-    Lines with an unreadable rating are listed in ``quarantine`` (when given)
-    before the load, which stores their rating as null.
+    Lines with an unreadable rating are listed in ``quarantine`` (by default
+    ``_quarantine/ratings`` in the store) before the load, which stores their
+    rating as null.
     """
     st = _store(spark, store)
     lo, hi = _range(lo, hi)
     lines = Landing(spark, root).live_stats()
-    if quarantine:
-        unreadable_ratings(lines.where(F.col("gw").between(lo, hi))).write.mode("overwrite").parquet(quarantine)
+    quarantine = quarantine or st.path("_quarantine/ratings")
+    unreadable_ratings(lines.where(F.col("gw").between(lo, hi))).write.mode("overwrite").parquet(quarantine)
     st.replace_gws("player_stats", loaders.player_stats(lines, lo, hi), lo, hi)
     return st.read("player_stats").where(F.col("gw").between(lo, hi))
 

@@ -67,6 +67,13 @@ class League:
             managers=store.read("managers"),
         )
 
+    def with_tables(self, **tables: DataFrame) -> "League":
+        """The same league with derived tables (``scored``, ``standings``, ...) taken as given, e.g. read back."""
+        copy = League(self.picks, self.stats, self.draft_info, self.fantasy_info, self.calendar, self.managers)
+        copy.__dict__.update({k: v for k, v in self.__dict__.items() if k not in ("picks", "stats")})
+        copy.__dict__.update(tables)
+        return copy
+
     @cached_property
     def pairs(self) -> DataFrame:
         return xw.crosswalk(self.draft_info, self.fantasy_info)

@@ -370,10 +370,11 @@ def store_problems(store: Store, league_teams: DataFrame, pick_docs: DataFrame)
         F.lit("gw_without_calendar").alias("problem"), "table_name", "gw",
         null_long.alias("league_id"), null_long.alias("team_id"), null_long.alias("id"), F.lit(None).cast("long").alias("rows"),
     )
-    bounds = picks.agg(F.min("gw"), F.max("gw")).first()
+    # The loaded range starts at gameweek 1 and ends at the last stored gameweek.
+    last = picks.agg(F.max("gw")).first()[0]
     parts = [dup_stats, dup_picks, no_calendar]
-    if bounds[0] is not None:
-        missing = audit.missing_documents(pick_docs, league_teams, bounds[0], bounds[1]).select(
+    if last is not None:
+        missing = audit.missing_documents(pick_docs, league_teams, 1, last).select(
             F.lit("missing_team_gw").alias("problem"), F.lit("player_picks").alias("table_name"), "gw",
             "league_id", "team_id", null_long.alias("id"), F.lit(None).cast("long").alias("rows"),
         )
@@ -458,10 +459,23 @@ def _stat_catalog(league: League) -> DataFrame:
 
 
 def publish_from_store(store: Store, out: str) -> DataFrame:
-    """Write every report table from ``store`` under ``out``, each replaced whole."""
+    """Write every report table from ``store`` under ``out``, each replaced whole.
+
+    The scored picks are written once to a work table and the standings are
+    written first, so the other reports read those tables instead of each
+    recomputing them from the store.
+    """
     spark = store.spark
-    rows = []
-    for name, df in report_tables(League.from_store(store)).items():
+    league = League.from_store(store)
+    work = scratch_dir(spark, "publish")
+    league.scored.write.mode("overwrite").parquet(f"{work}/scored_picks")
+    league = league.with_tables(scored=spark.read.parquet(f"{work}/scored_picks"))
+    league.standings.write.mode("overwrite").parquet(f"{out}/standings")
+    league = league.with_tables(standings=spark.read.parquet(f"{out}/standings"))
+    rows = [("standings", league.standings.count())]
+    for name, df in report_tables(league).items():
+        if name == "standings":
+            continue
         df.write.mode("overwrite").parquet(f"{out}/{name}")
         rows.append((name, spark.read.parquet(f"{out}/{name}").count()))
     return spark.createDataFrame(rows, "table_name string, rows long")

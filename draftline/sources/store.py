@@ -16,10 +16,10 @@ Layout under the store root:
 from __future__ import annotations
 
 import datetime as dt
+import re
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,25 @@ LOAD_LOG = T.StructType(
 
 _SCHEMAS = {**schemas.STORED, "load_log": LOAD_LOG}
 
+_GW_FOLDER = re.compile(r"/gw=(-?[0-9]+)/")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
+def _by_gameweek(rows: DataFrame) -> DataFrame:
+    """Group rows by gameweek before a partitioned write, so each task writes few partitions.
+
+    A rebalance lets adaptive execution size the write tasks: small gameweeks
+    share a task and a large one is split across several, instead of every task
+    writing a small file into every gameweek.
+    """
+    return rows.hint("rebalance", "gw")
+
 
 class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -48,6 +67,8 @@ class Store:
     # reading -------------------------------------------------------------
 
     def exists(self, table: str) -> bool:
+        if not path_exists(self.spark, self.path(table)):
+            return False
         try:
             self.spark.read.parquet(self.path(table)).schema
         except AnalysisException:
@@ -67,18 +88,26 @@ class Store:
         return not any(self.exists(t) for t in schemas.STORED)
 
     def stored_gws(self, table: str) -> list[int]:
+        """Gameweek partitions present in a fact table, read from its file listing."""
         if not self.exists(table):
             return []
-        return sorted(r[0] for r in self.read(table).select("gw").distinct().collect())
+        found = set()
+        for path in self.spark.read.parquet(self.path(table)).inputFiles():
+            match = _GW_FOLDER.search(path)
+            if match:
+                found.add(int(match.group(1)))
+        return sorted(found)
 
     # writing -------------------------------------------------------------
 
     def write_snapshot(self, table: str, df: DataFrame) -> DataFrame:
-        """Replace a snapshot table with ``df``; returns its row count as ``(table_name, gw, rows)``."""
-        df.write.mode("overwrite").parquet(self.path(table))
-        return self.read(table).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(table).alias("table_name"), F.lit(None).cast("int").alias("gw"), "rows"
-        )
+        """Replace a snapshot table with ``df``; returns its row count as ``(table_name, gw, rows)``.
+
+        The count is observed while the table is written, so it costs no extra pass.
+        """
+        observation = Observation(f"{table}_rows")
+        df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.path(table))
+        return self.spark.createDataFrame([(table, None, observation.get["rows"])], schemas.ROW_COUNTS)
 
     def replace_gws(self, table: str, df: DataFrame, lo: int, hi: int) -> DataFrame:
         """Replace the ``gw`` partitions ``lo..hi`` of a fact table with the rows of ``df`` in that range.
@@ -89,38 +118,43 @@ class Store:
         return self.replace_gw_set(table, df, range(lo, hi + 1))
 
     def replace_gw_set(self, table: str, df: DataFrame, gws) -> DataFrame:
-        """Replace the partitions of the gameweeks ``gws`` with the rows of ``df`` in them."""
+        """Replace the partitions of the gameweeks ``gws`` with the rows of ``df`` in them.
+
+        Rows per gameweek are observed during the write (one conditional count
+        per gameweek of the set, which the season length bounds). A gameweek of
+        the set that held rows before and gets none is replaced by an empty
+        partition.
+        """
         gws = sorted(set(int(g) for g in gws))
+        if not gws:
+            return self.spark.createDataFrame([], schemas.ROW_COUNTS)
         schema = _SCHEMAS[table]
         rows = df.where(F.col("gw").isin(gws)).select(*[F.col(f.name) for f in schema.fields])
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            counts = {r["gw"]: r["rows"] for r in rows.groupBy("gw").agg(F.count(F.lit(1)).alias("rows")).collect()}
-            wanted = set(gws)
-            stale = [g for g in self.stored_gws(table) if g in wanted and g not in counts]
-            if counts:
-                (
-                    rows.write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("gw")
-                    .parquet(self.path(table))
-                )
-            data_fields = T.StructType([f for f in schema.fields if f.name != "gw"])
-            for g in stale:
-                # The gameweek held rows before and has none now: replace it with an empty partition.
+        before = set(self.stored_gws(table))
+        # Observed in the write's final stage, where each task's counts are applied once even when retried.
+        observation = Observation(f"{table}_gw_rows")
+        observed = _by_gameweek(rows).observe(observation, *[F.count_if(F.col("gw") == g).alias(str(g)) for g in gws])
+        (
+            observed.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("gw")
+            .parquet(self.path(table))
+        )
+        counts = {g: observation.get[str(g)] for g in gws}
+        data_fields = T.StructType([f for f in schema.fields if f.name != "gw"])
+        for g in sorted(before):
+            if g in counts and counts[g] == 0:
                 self.spark.createDataFrame([], data_fields).write.mode("overwrite").parquet(f"{self.path(table)}/gw={g}")
-        finally:
-            rows.unpersist()
         return self.spark.createDataFrame(
-            [(table, g, n) for g, n in sorted(counts.items())], schemas.ROW_COUNTS
+            [(table, g, n) for g, n in counts.items() if n > 0], schemas.ROW_COUNTS
         )
 
     def overwrite_facts(self, table: str, df: DataFrame) -> DataFrame:
         """Replace a fact table whole; returns rows written per gameweek."""
         schema = _SCHEMAS[table]
-        df.select(*[F.col(f.name) for f in schema.fields]).write.mode("overwrite").partitionBy("gw").parquet(
-            self.path(table)
-        )
+        _by_gameweek(df.select(*[F.col(f.name) for f in schema.fields])).write.mode("overwrite").partitionBy(
+            "gw"
+        ).parquet(self.path(table))
         return self.row_counts(table)
 
     def row_counts(self, table: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
