@@ -84,18 +84,24 @@ def ordinal_rank(
     max_group_rows: int = MAX_GROUP_ROWS,
     num_partitions: int | None = None,
     materialize_input: bool = True,
+    known_group_bound: int | None = None,
 ) -> DataFrame:
     """Add ``out``: ``row_number()`` over ``partitionBy(group_cols).orderBy(order)``.
 
     ``order`` must make rows within a group distinct (end it with a key), so the
-    numbers do not depend on how ties happen to be split. ``materialize_input``
-    checkpoints ``df`` first, because it is read more than once (group sizes,
+    numbers do not depend on how ties happen to be split. ``known_group_bound``
+    is an upper bound on any group's row count that the caller has proven from
+    its inputs; when it is within ``max_group_rows`` the ordinary window is used
+    directly. Otherwise the group sizes are counted: ``materialize_input``
+    checkpoints ``df`` first, because it is then read more than once (sizes,
     then the ranking); pass False when ``df`` is already cheap to read.
     """
+    window = Window.partitionBy(*group_cols).orderBy(*order)
+    if known_group_bound is not None and known_group_bound <= max_group_rows:
+        return df.withColumn(out, F.row_number().over(window))
     if materialize_input:
         checkpoint_root(df.sparkSession)
         df = df.checkpoint(eager=True)
-    window = Window.partitionBy(*group_cols).orderBy(*order)
     large = (
         df.groupBy(*group_cols)
         .agg(F.count(F.lit(1)).alias("_rows"))

@@ -79,13 +79,27 @@ def _team_weeks(scored: DataFrame) -> DataFrame:
     )
 
 
-def standings(scored: DataFrame) -> DataFrame:
+def league_week_bound(pick_docs: DataFrame) -> int:
+    """An upper bound on the teams of any league in any gameweek: its landed squad documents.
+
+    Every standings row of a (league, gameweek) comes from at least one landed
+    document of that league and gameweek, so this count (repeats and
+    restatements included) bounds the rank groups. It is a partial aggregate
+    over two columns of the landing.
+    """
+    top = pick_docs.groupBy("league_id", "gw").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return int(top or 0)
+
+
+def standings(scored: DataFrame, group_bound: int | None = None) -> DataFrame:
     """Per team and gameweek: points, season and month running totals, ranks and top scorer.
 
     ``overall_rank`` orders a league's teams in a gameweek by season points,
     ties to the lower team id. ``monthly_rank`` orders them by month-to-date
     points, ties to the better overall rank. ``eom_pts`` is the peak of the
-    month-to-date total over the team's weeks of that month.
+    month-to-date total over the team's weeks of that month. ``group_bound``
+    is a proven upper bound on the teams of a league in one gameweek (see
+    ``league_week_bound``); without it the rank groups are counted first.
     """
     season = Window.partitionBy(*TEAM).orderBy("gw").rowsBetween(*RUNNING)
     month_running = Window.partitionBy(*TEAM, "month").orderBy("gw").rowsBetween(*RUNNING)
@@ -97,7 +111,11 @@ def standings(scored: DataFrame) -> DataFrame:
         .withColumn("eom_pts", F.max("cum_pts_month").over(month_whole))
     )
     ranked = ordinal_rank(
-        totals, ["league_id", "gw"], [F.col("overall_points").desc(), F.col("team_id").asc()], "overall_rank"
+        totals,
+        ["league_id", "gw"],
+        [F.col("overall_points").desc(), F.col("team_id").asc()],
+        "overall_rank",
+        known_group_bound=group_bound,
     )
     ranked = ordinal_rank(
         ranked,
@@ -105,6 +123,7 @@ def standings(scored: DataFrame) -> DataFrame:
         [F.col("cum_pts_month").desc(), F.col("overall_rank").asc()],
         "monthly_rank",
         materialize_input=False,
+        known_group_bound=group_bound,
     )
     return ranked.select(*STANDINGS_COLUMNS)
 

@@ -32,6 +32,7 @@ class League:
         fantasy_info: DataFrame,
         calendar: DataFrame,
         managers: DataFrame,
+        team_weeks_source: DataFrame | None = None,
     ) -> None:
         self.picks = picks
         self.stats = stats
@@ -39,6 +40,8 @@ class League:
         self.fantasy_info = fantasy_info
         self.calendar = calendar
         self.managers = managers
+        # Rows with (league_id, gw) whose count per key bounds the teams ranked together.
+        self.team_weeks_source = team_weeks_source
 
     @classmethod
     def from_landing(cls, landing: Landing, lo: int | None = None, hi: int | None = None) -> "League":
@@ -50,6 +53,7 @@ class League:
             fantasy_info=loaders.fantasy_player_info(landing.fantasy_players()),
             calendar=loaders.deadlines(landing.deadline_feed(), tz),
             managers=loaders.managers(landing.league_teams()),
+            team_weeks_source=landing.pick_docs().select("league_id", "gw"),
         )
 
     @classmethod
@@ -69,7 +73,9 @@ class League:
 
     def with_tables(self, **tables: DataFrame) -> "League":
         """The same league with derived tables (``scored``, ``standings``, ...) taken as given, e.g. read back."""
-        copy = League(self.picks, self.stats, self.draft_info, self.fantasy_info, self.calendar, self.managers)
+        copy = League(
+            self.picks, self.stats, self.draft_info, self.fantasy_info, self.calendar, self.managers, self.team_weeks_source
+        )
         copy.__dict__.update({k: v for k, v in self.__dict__.items() if k not in ("picks", "stats")})
         copy.__dict__.update(tables)
         return copy
@@ -100,7 +106,8 @@ class League:
 
     @cached_property
     def standings(self) -> DataFrame:
-        return st.standings(self.scored)
+        source = self.team_weeks_source if self.team_weeks_source is not None else self.picks.select("league_id", "gw")
+        return st.standings(self.scored, st.league_week_bound(source))
 
     @cached_property
     def monthly_tables(self) -> DataFrame:
