@@ -60,6 +60,37 @@ def test_restatement_and_repeated_landing(spark):
     assert (versions.doc_id, versions.versions, versions.landings) == (2, 2, 3)
 
 
+def test_pick_faults_report_once_per_document_and_problem(spark):
+    def slot(e, p):
+        return (e, p, False, False, 1)
+
+    docs = _docs(
+        spark,
+        [
+            # Document 1 lands twice: an unknown element (99) listed twice and a sub lacking a key.
+            (1, 1, 10, 2, 1, T, [slot(5, 1), slot(99, 2), slot(99, 3)], [(None, 5)]),
+            (1, 1, 10, 2, 1, T, [slot(5, 1), slot(99, 2), slot(99, 3)], [(None, 5)]),
+            (2, 1, 11, 2, 1, T, [], []),
+            (3, 1, 12, 2, 1, T, None, []),
+            (4, 1, 13, 2, 1, T, [slot(None, 1), slot(6, None)], []),
+            (5, 1, 14, 2, 1, T, [slot(5, 1), slot(6, 2)], []),
+        ],
+    )
+    players = spark.createDataFrame(
+        [(1, T, 5, "A", "B", "B", 1, 2, 1, "a"), (1, T, 6, "C", "D", "D", 2, 3, 1, "a")], schemas.DRAFT_PLAYERS
+    )
+    got = sorted((r.doc_id, r.problem) for r in validation.pick_problem_report(docs, players).collect())
+    assert got == [
+        (1, "repeated_element"),
+        (1, "sub_missing_key"),
+        (1, "unknown_element"),
+        (2, "empty_picks"),
+        (3, "null_picks"),
+        (4, "null_element"),
+        (4, "null_position"),
+    ]
+
+
 def test_rating_text(spark):
     df = spark.createDataFrame([("4.25",), (" 6.1 ",), ("",), ("n/a",), (None,), ("\t7\n",), ("1e3",), ("NaN",)], "r string")
     got = [r[0] for r in df.select(parse_decimal_text(F.col("r"))).collect()]

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from draftline.operators import standings as st
+from draftline.operators import validation
 from draftline.plans.model import League
 from draftline.sources.landed import Landing
 from draftline.sources.store import Store
@@ -57,3 +58,23 @@ def test_landing_filters_reach_the_scan(spark, data_dir):
     docs = Landing(spark, f"{data_dir}/sf0.001").pick_docs().where(F.col("gw").between(3, 4))
     plan = _plan(docs)
     assert "PushedFilters: [IsNotNull(gw), GreaterThanOrEqual(gw,3), LessThanOrEqual(gw,4)]" in plan
+
+
+def test_validation_never_shuffles_the_landed_documents(spark, data_dir):
+    landing = Landing(spark, f"{data_dir}/sf0.001")
+    plan = _plan(validation.pick_problem_report(landing.pick_docs(), landing.draft_players()))
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    # Document rows are shuffled only as problem rows, deduplicated on all of their columns;
+    # the other shuffle is the distinct of the (broadcast) player ids.
+    on_docs = [k for k in keys if "doc_id" in k]
+    assert on_docs and all("problem" in k for k in on_docs), keys
+    assert "BroadcastHashJoin" in plan
+
+
+def test_landed_documents_bound_the_rank_groups(spark, data_dir):
+    league = League.from_root(spark, f"{data_dir}/sf0.001")
+    bound = st.league_week_bound(Landing(spark, f"{data_dir}/sf0.001").pick_docs())
+    largest = league.standings.groupBy("league_id", "gw").count().agg(F.max("count")).first()[0]
+    assert largest <= bound
+    counted = st.standings(league.scored)
+    assert sorted(map(tuple, counted.collect())) == sorted(map(tuple, league.standings.collect()))
