@@ -109,24 +109,64 @@ def player_list_changes(players: DataFrame, feed: str) -> DataFrame:
 
 
 def pick_restatement_changes(pick_docs: DataFrame) -> DataFrame:
-    """Slots each restated squad document added, removed or moved against the version it replaced."""
-    docs = pick_docs.dropDuplicates(["doc_id"])
+    """Slots each restated squad document added, removed or moved against the version it replaced.
+
+    Everything happens within one team and gameweek, so the documents are
+    hash-partitioned by (league, team, gameweek) once and no later step
+    shuffles: versions are ordered by a window, and every slot of a version
+    that has a neighbour is emitted twice, as a slot of its own document and as
+    a former slot of the next version, then the two sides are matched by an
+    aggregate on the document and element.
+    """
+    docs = pick_docs.repartition(*TEAM_GW).dropDuplicates([*TEAM_GW, "doc_id"])
     w = Window.partitionBy(*TEAM_GW).orderBy("batch", "fetched_at", "doc_id")
-    versions = docs.withColumn("prev_doc_id", F.lag("doc_id").over(w))
-    slots = document_slots(docs, keep=["doc_id"]).select("doc_id", "element", "position")
-    pairs = versions.where(F.col("prev_doc_id").isNotNull()).select(*TEAM_GW, "doc_id", "batch", "prev_doc_id")
-    cur = pairs.join(slots, "doc_id").select("doc_id", "element", F.col("position").alias("new_position"), F.lit(True).alias("_cur"))
-    prev = pairs.join(slots.withColumnRenamed("doc_id", "prev_doc_id"), "prev_doc_id").select(
-        "doc_id", "element", F.col("position").alias("old_position"), F.lit(True).alias("_prev")
-    )
-    both = cur.join(prev, ["doc_id", "element"], "full").join(pairs.drop("prev_doc_id"), "doc_id")
+    versions = (
+        docs.withColumn("prev_doc_id", F.lag("doc_id").over(w))
+        .withColumn("next_doc_id", F.lead("doc_id").over(w))
+        .withColumn("next_batch", F.lead("batch").over(w))
+        .where(F.col("prev_doc_id").isNotNull() | F.col("next_doc_id").isNotNull())
+    )
+    slots = document_slots(versions, keep=["doc_id", "batch", "prev_doc_id", "next_doc_id", "next_batch"])
+    position = F.col("position").cast("int")
+    none = F.lit(None).cast("int")
+    roles = F.array_compact(
+        F.array(
+            F.when(
+                F.col("prev_doc_id").isNotNull(),
+                F.struct(
+                    F.col("doc_id").alias("doc"), F.col("batch").alias("b"), F.lit(True).alias("cur"),
+                    F.lit(False).alias("prev"), none.alias("old_position"), position.alias("new_position"),
+                ),
+            ),
+            F.when(
+                F.col("next_doc_id").isNotNull(),
+                F.struct(
+                    F.col("next_doc_id").alias("doc"), F.col("next_batch").alias("b"), F.lit(False).alias("cur"),
+                    F.lit(True).alias("prev"), position.alias("old_position"), none.alias("new_position"),
+                ),
+            ),
+        )
+    )
+    sides = slots.select(*TEAM_GW, "element", F.inline(roles))
+    both = sides.groupBy(*TEAM_GW, "doc", "b", "element").agg(
+        F.max("cur").alias("_cur"),
+        F.max("prev").alias("_prev"),
+        F.max("old_position").alias("old_position"),
+        F.max("new_position").alias("new_position"),
+    )
     change = (
-        F.when(F.col("_prev").isNull(), F.lit("added"))
-        .when(F.col("_cur").isNull(), F.lit("removed"))
+        F.when(~F.col("_prev"), F.lit("added"))
+        .when(~F.col("_cur"), F.lit("removed"))
         .when(~F.col("old_position").eqNullSafe(F.col("new_position")), F.lit("moved"))
     )
     return both.select(
-        *TEAM_GW, "doc_id", "batch", "element", change.alias("change"), "old_position", "new_position"
+        *TEAM_GW,
+        F.col("doc").alias("doc_id"),
+        F.col("b").alias("batch"),
+        "element",
+        change.alias("change"),
+        "old_position",
+        "new_position",
     ).where(F.col("change").isNotNull())
 
 

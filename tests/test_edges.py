@@ -91,6 +91,35 @@ def test_pick_faults_report_once_per_document_and_problem(spark):
     ]
 
 
+def test_restatement_changes_chain_empty_and_unknown_positions(spark):
+    def slot(e, p):
+        return (e, p, False, False, 1)
+
+    earlier = T - dt.timedelta(hours=1)
+    docs = _docs(
+        spark,
+        [
+            (1, 1, 10, 4, 1, T, [slot(5, 1), slot(6, 2), slot(7, None)], []),
+            (1, 1, 10, 4, 1, T, [slot(5, 1), slot(6, 2), slot(7, None)], []),
+            (2, 1, 10, 4, 2, T, [slot(5, 2), slot(6, 2), slot(8, 3)], []),
+            (3, 1, 10, 4, 3, T, [], []),
+            (4, 1, 11, 4, 1, T, [slot(5, 1)], []),
+            (5, 1, 12, 4, 1, T, [slot(9, 1), slot(9, 4)], []),
+            (6, 1, 12, 4, 2, earlier, [slot(9, None)], []),
+        ],
+    )
+    got = sorted(tuple(r) for r in audit.pick_restatement_changes(docs).collect())
+    assert got == [
+        (1, 10, 4, 2, 2, 5, "moved", 1, 2),
+        (1, 10, 4, 2, 2, 7, "removed", None, None),
+        (1, 10, 4, 2, 2, 8, "added", None, 3),
+        (1, 10, 4, 3, 3, 5, "removed", 2, None),
+        (1, 10, 4, 3, 3, 6, "removed", 2, None),
+        (1, 10, 4, 3, 3, 8, "removed", 3, None),
+        (1, 12, 4, 6, 2, 9, "moved", 1, None),
+    ]
+
+
 def test_rating_text(spark):
     df = spark.createDataFrame([("4.25",), (" 6.1 ",), ("",), ("n/a",), (None,), ("\t7\n",), ("1e3",), ("NaN",)], "r string")
     got = [r[0] for r in df.select(parse_decimal_text(F.col("r"))).collect()]
