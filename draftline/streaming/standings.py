@@ -26,8 +26,11 @@ def refresh_standings(landing: Landing, store: Store, from_gw: int) -> None:
         loaders.draft_player_info(landing.draft_players()), loaders.fantasy_player_info(landing.fantasy_players())
     )
     calendar = loaders.deadlines(landing.deadline_feed(), session_time_zone(landing.spark))
-    picks = store.read("player_picks").repartition("league_id", "team_id")
-    table = st.standings(scored_picks(picks, pairs, store.read("player_stats"), calendar))
+    stored = store.read("player_picks")
+    picks = stored.repartition("league_id", "team_id")
+    # Every team ranked in a league and gameweek has stored slots there, so their count bounds the rank groups.
+    bound = st.league_week_bound(stored.select("league_id", "gw"))
+    table = st.standings(scored_picks(picks, pairs, store.read("player_stats"), calendar), bound)
     (
         table.where(F.col("gw") >= from_gw)
         .write.mode("overwrite")
