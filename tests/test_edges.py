@@ -120,6 +120,50 @@ def test_restatement_changes_chain_empty_and_unknown_positions(spark):
     ]
 
 
+def test_player_list_changes_between_consecutive_snapshots(spark):
+    later = T + dt.timedelta(hours=1)
+    first = [
+        (10, T, 1, "A", "B", "B", 1, 2, 1, "a"),
+        (10, T, 2, "C", "D", "D", 2, 3, 1, "a"),
+        (10, T, 4, "E", "F", None, 3, 4, 2, "a"),
+    ]
+    # Snapshot 15 repeats snapshot 10 and shares its fetch time with 20, so 15 comes before 20.
+    same = [(15, later, *r[2:]) for r in first]
+    moved = [
+        (20, later, 1, "A", "B", "B", 5, 2, 3, "a"),
+        (20, later, 3, "G", "H", "H", 4, 1, 1, "a"),
+        (20, later, 4, "E", "F", "X", 3, 4, 2, "a"),
+    ]
+    players = spark.createDataFrame(first + same + moved, schemas.DRAFT_PLAYERS)
+    got = sorted(tuple(r) for r in audit.player_list_changes(players, "draft").collect())
+    assert got == [
+        ("draft", 20, later, 1, "team", "1", "3"),
+        ("draft", 20, later, 2, "removed", None, None),
+        ("draft", 20, later, 3, "added", None, None),
+        ("draft", 20, later, 4, "web_name", None, "X"),
+    ]
+
+
+def test_team_selection_by_exact_name_or_id_text(spark):
+    from draftline.plans.reports import resolve_team_selection
+
+    managers = spark.createDataFrame(
+        [(1, 10, "Ann"), (1, 11, "Ann"), (2, 20, "ann "), (2, 21, "7"), (3, 30, None)], schemas.MANAGERS
+    )
+    got = sorted(
+        tuple(r)
+        for r in resolve_team_selection(managers, ["Ann", "Ann", "ann", "7", "30", "99", "x"]).collect()
+    )
+    # Names match exactly, so "ann" matches nothing and is no number; "7" is a name before it is an id.
+    assert got == [
+        ("30", 30, 3, False),
+        ("7", 21, 2, True),
+        ("99", 99, None, False),
+        ("Ann", 10, 1, True),
+        ("Ann", 11, 1, True),
+    ]
+
+
 def test_rating_text(spark):
     df = spark.createDataFrame([("4.25",), (" 6.1 ",), ("",), ("n/a",), (None,), ("\t7\n",), ("1e3",), ("NaN",)], "r string")
     got = [r[0] for r in df.select(parse_decimal_text(F.col("r"))).collect()]

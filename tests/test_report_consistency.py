@@ -2,8 +2,9 @@
 
 The all-stats leaderboards must equal the single-stat ones run stat by stat,
 the league summary must equal a plain pandas count over the loaded picks and
-registrations, and squads as of a moment must equal a load of only the rows
-landed by then.
+registrations, squads as of a moment must equal a load of only the rows
+landed by then, and a team's history must be its standings rows, selected by
+manager name or team id.
 """
 
 from __future__ import annotations
@@ -99,3 +100,26 @@ def test_picks_as_of_equals_a_load_of_the_rows_landed_by_then(spark, data_dir, d
 
     assert _rows(audit.picks_as_of(spark, root, last), cols) == _rows(loaders.player_picks(docs), cols)
 
+
+def test_stat_catalog_lists_the_stat_columns_in_order(spark, data_dir):
+    got = [tuple(r) for r in reports.stat_catalog(spark, f"{data_dir}/sf0.001").orderBy("idx").collect()]
+    names = ["total_points", "minutes", "goals_scored", "assists", "clean_sheets", "bonus", "rating", "featured"]
+    labels = ["Total_Points", "Minutes", "Goals_Scored", "Assists", "Clean_Sheets", "Bonus", "Rating", "Featured"]
+    assert got == [(i, f"stats_{n}", label) for i, (n, label) in enumerate(zip(names, labels))]
+
+
+def test_team_season_history_selects_by_name_or_id(spark, data_dir):
+    root = f"{data_dir}/odd"
+    every = reports.team_season_history(spark, root)
+    cols = every.columns
+    assert every.count() == reports.standings(spark, root).count()
+    named = Landing(spark, root).league_teams().where(F.col("manager").isNotNull()).orderBy("team_id").first()
+    same_name = [
+        r.team_id for r in Landing(spark, root).league_teams().where(F.col("manager") == named.manager).collect()
+    ]
+    by_name = reports.team_season_history(spark, root, named.manager)
+    assert _rows(by_name, cols) == _rows(every.where(F.col("team_id").isin(same_name)), cols)
+    some_team = every.select("team_id").orderBy("team_id").first().team_id
+    by_id = reports.team_season_history(spark, root, str(some_team))
+    assert _rows(by_id, cols) == _rows(every.where(F.col("team_id") == some_team), cols)
+    assert reports.team_season_history(spark, root, "no such manager").count() == 0
