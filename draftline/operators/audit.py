@@ -13,7 +13,7 @@ from draftline.operators.loaders import TEAM_GW, counted_documents, document_slo
 
 def latest_document_versions(pick_docs: DataFrame) -> DataFrame:
     """The counted document per team and gameweek, with its number of versions and landings."""
-    return counted_documents(pick_docs, with_counts=True).select(
+    return counted_documents(pick_docs, with_counts=True, payload=()).select(
         *TEAM_GW, "doc_id", "batch", "fetched_at", "versions", "landings"
     )
 

@@ -27,18 +27,22 @@ def _gw_range(df: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
     return df
 
 
-def counted_documents(pick_docs: DataFrame, with_counts: bool = False) -> DataFrame:
+def counted_documents(
+    pick_docs: DataFrame, with_counts: bool = False, payload: tuple[str, ...] = ("picks", "subs")
+) -> DataFrame:
     """One row per (league_id, team_id, gw): the squad document that counts.
 
     The input is hash-partitioned by (league_id, team_id) first. Every later
     team-scoped step (the choice here, the per-slot aggregation, running totals
     and top scorers) is clustered by a superset of those keys, so the squad rows
-    cross the network once.
+    cross the network once. ``payload`` names the document columns carried along
+    with the choice; leave out the squad arrays when they are not needed, so the
+    scan does not read them.
     """
     docs = pick_docs.repartition("league_id", "team_id")
     version = F.struct("batch", "fetched_at", "doc_id")
     aggs = [
-        F.max_by(F.struct("doc_id", "batch", "fetched_at", "picks", "subs"), version).alias("_doc"),
+        F.max_by(F.struct("doc_id", "batch", "fetched_at", *payload), version).alias("_doc"),
     ]
     if with_counts:
         aggs += [
@@ -46,7 +50,7 @@ def counted_documents(pick_docs: DataFrame, with_counts: bool = False) -> DataFr
             F.count(F.lit(1)).alias("landings"),
         ]
     chosen = docs.groupBy(*TEAM_GW).agg(*aggs)
-    cols = [*TEAM_GW, "_doc.doc_id", "_doc.batch", "_doc.fetched_at", "_doc.picks", "_doc.subs"]
+    cols = [*TEAM_GW, "_doc.doc_id", "_doc.batch", "_doc.fetched_at", *[f"_doc.{c}" for c in payload]]
     if with_counts:
         cols += ["versions", "landings"]
     return chosen.select(*cols)

@@ -78,3 +78,11 @@ def test_landed_documents_bound_the_rank_groups(spark, data_dir):
     assert largest <= bound
     counted = st.standings(league.scored)
     assert sorted(map(tuple, counted.collect())) == sorted(map(tuple, league.standings.collect()))
+
+
+def test_document_versions_do_not_read_the_squads(spark, data_dir):
+    from draftline.operators import audit
+
+    plan = _plan(audit.latest_document_versions(Landing(spark, f"{data_dir}/sf0.001").pick_docs()))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert scans and all("picks" not in line.split("]")[0] and "subs" not in line.split("]")[0] for line in scans)
