@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
@@ -22,7 +22,10 @@ from draftline.llm.labelled import read_table
 from draftline.llm.words import Memo, ascii_words, mixed, shingle_hashes
 from draftline.session import checkpoint_root
 
-CLASS_BITS = 18
+#: Hashes are counted in 2**20 classes. A class holds the same share of any corpus, so a shingle that many texts share
+#: stands out alike at every size.
+CLASS_BITS = 20
+CLASS_BLOCK = 1 << 12
 #: Texts of up to this many shingles index pairs of frequent ones. Longer texts hold enough rare ones, and a bound on
 #: the prefix bounds the pairs.
 PAIRED_SIZE = 200
@@ -39,28 +42,39 @@ def shingle_classes(documents: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         memo, total = Memo(xxh3_64_intdigest), np.zeros(1 << CLASS_BITS, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                total += np.bincount((shingle_set(text, size, memo) >> np.uint64(64 - CLASS_BITS)).astype(np.int64), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"class": used, "texts": total[used]})
+            for at in range(0, len(batch), 200):
+                sets = [shingle_set(text, size, memo) for text in batch["text"][at : at + 200]]
+                total += np.bincount(class_of(np.concatenate(sets)), minlength=len(total))
+        yield pd.DataFrame({"block": np.arange(len(total) // CLASS_BLOCK), "texts": list(total.reshape(-1, CLASS_BLOCK))})
 
-    found = documents.select("text").mapInPandas(count, "class int, texts long").groupBy("class").agg(F.sum("texts").alias("texts")).toPandas()
-    classes = np.zeros(1 << CLASS_BITS, np.int64)
-    classes[found["class"].to_numpy(int)] = found["texts"]
-    return classes
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"block": group["block"][:1], "texts": [np.sum(np.stack(group["texts"]), axis=0)]})
 
+    schema = "block int, texts array<long>"
+    found = documents.select("text").mapInPandas(count, schema).groupBy("block").applyInPandas(add, schema).toPandas()
+    return np.concatenate([*found.sort_values("block")["texts"], np.zeros(0, np.int64)]) if len(found) else np.zeros(1 << CLASS_BITS, np.int64)
 
-def index_keys(shingles: np.ndarray, classes: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two texts with a similarity of at least ``percent`` share one."""
+
+def class_of(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
+
+
+def index_keys(shingles: np.ndarray, classes: np.ndarray, usual: float, percent: int) -> np.ndarray:
+    """Keys of which two texts with a similarity of at least ``percent`` share one.
+
+    ``classes`` counts the texts of every class and ``usual`` is the mean.
+    """
     n = len(shingles)
     if not n:
         return shingles
-    count = classes[(shingles >> np.uint64(64 - CLASS_BITS)).astype(np.int64)]
-    order = np.lexsort((shingles, count))
-    prefix = n - -(-percent * n // 100) + 1
-    frequent = count[order] > 20 + 4 * classes.mean()
-    singles = shingles[order[:prefix]]
+    count = classes[class_of(shingles)]
     least = -(-percent * n // 100)
+    prefix = n - least + 1
+    last = np.partition(count, min(prefix, n - 1))[min(prefix, n - 1)]
+    near = np.flatnonzero(count <= last)
+    order = near[np.lexsort((shingles[near], count[near]))]
+    frequent = count[order] > 20 + 4 * usual
+    singles = shingles[order[:prefix]]
     if least < 2 or n * percent > PAIRED_SIZE * 100:
         return singles
     hot = shingles[order[: prefix + 1]][frequent[: prefix + 1]]
@@ -73,6 +87,9 @@ def index_keys(shingles: np.ndarray, classes: np.ndarray, percent: int) -> np.nd
 def signatures(documents: DataFrame, size: int, percent: int, classes: np.ndarray) -> DataFrame:
     """id, n_shingles, a hash of the whole set (null if empty), and the index keys of every text."""
 
+    usual = float(classes.mean())
+    shared = documents.sparkSession.sparkContext.broadcast(classes.astype(np.int32) if classes.max(initial=0) < 1 << 31 else classes)
+
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         memo = Memo(xxh3_64_intdigest)
         for batch in batches:
@@ -82,7 +99,7 @@ def signatures(documents: DataFrame, size: int, percent: int, classes: np.ndarra
                     "id": batch["id"],
                     "n_shingles": [len(s) for s in sets],
                     "same": [xxh3_128_hexdigest(s.tobytes()) if len(s) else None for s in sets],
-                    "keys": [index_keys(s, classes, percent).view(np.int64) for s in sets],
+                    "keys": [index_keys(s, shared.value, usual, percent).view(np.int64) for s in sets],
                 }
             )
 
@@ -120,18 +137,24 @@ def jaccard_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     signed = signatures(documents, size, percent, shingle_classes(documents, size)).checkpoint()
     classes = signed.where("same is not null and id is not null").groupBy("same").agg(F.min("id").alias("id"))
     shown = signed.join(classes.select("id"), "id", "left_semi").select("id", "n_shingles", F.explode("keys").alias("key"))
-    first = shown.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last").select("key", "first")
-    shared = shown.join(first, "key").checkpoint()
-    to_first = shared.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    first = shown.groupBy("key").agg(F.min(F.struct("id", "n_shingles")).alias("first"), F.max("id").alias("last")).where("first.id != last")
+    shared = shown.join(first.select("key", "first"), "key").checkpoint()
+
+    def alike(n: Column, other: Column) -> Column:
+        return (100 * n >= percent * other) & (100 * other >= percent * n)
+
+    to_first = shared.where((F.col("id") != F.col("first.id")) & alike(F.col("n_shingles"), F.col("first.n_shingles")))
+    to_first = to_first.select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
     links = similar(to_first, documents, size, percent).checkpoint()
     groups = component_ids(links)
     placed = shared.join(groups, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     apart = placed.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low != high").select("key")
-    open_rows = placed.where("id != first").join(apart, "key").select("key", "id", "n_shingles", "component_id")
+    open_rows = placed.join(apart, "key").select("key", "id", "n_shingles", "component_id")
     other = open_rows.select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "n_shingles", "component_id")))
-    sizes = (100 * F.col("n_shingles") >= percent * F.col("other_n_shingles")) & (100 * F.col("other_n_shingles") >= percent * F.col("n_shingles"))
-    rest = open_rows.join(other, "key").where(sizes & (F.col("id") < F.col("other_id")) & (F.col("component_id") != F.col("other_component_id")))
-    more = similar(rest.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct(), documents, size, percent)
+    apart_pair = (F.col("id") < F.col("other_id")) & (F.col("component_id") != F.col("other_component_id"))
+    rest = open_rows.join(other, "key").where(apart_pair & alike(F.col("n_shingles"), F.col("other_n_shingles")))
+    rest = rest.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct().join(to_first, ["a", "b"], "left_anti")
+    more = similar(rest, documents, size, percent)
     joined = component_ids(groups.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(more))
     of_class = classes.withColumnRenamed("id", "shown").join(joined.withColumnRenamed("id", "shown"), "shown", "left")
     found = signed.select("id", "n_shingles", "same").join(of_class.select("same", F.coalesce("component_id", "shown").alias("component_id")), "same", "left")
