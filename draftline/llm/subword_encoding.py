@@ -1,7 +1,7 @@
 """Encode texts into the ids of a SentencePiece byte-pair model, and back.
 
-No piece reaches over a space that follows another character, so a text splits into units at its spaces and each
-distinct unit needs encoding once. The lattice of the units is relational: their substrings are joined to the piece
+No piece reaches over a space that follows another character, nor from a letter to a sign, so a text splits into short
+units and each distinct unit needs encoding once. The lattice of the units is relational: their substrings are joined to the piece
 table, the matches are grouped by unit, and a Spark ``aggregate`` folds them into the unit's pieces. For a byte-pair
 model the fold applies the best merge in each step, as the model itself does; the highest sum of scores would be
 another segmentation. The most frequent units, up to a fixed number, go to all tasks as a dictionary. Units that are
@@ -29,8 +29,12 @@ from draftline.llm.words import Memo
 from draftline.session import checkpoint_root
 
 SPACE = "▁"
-UNIT = f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n"
-DICTIONARY_UNITS = 1 << 18
+LETTERS = "0-9A-Za-zÀ-ÖØ-öø-ɏ"
+# Spaces and signs with the letters and digits after them; an underscore after letters holds on to all that follows.
+UNIT = f"\n|{SPACE}*[^{SPACE}\n{LETTERS}]*(?:[{LETTERS}]+_[^{SPACE}\n]*|[{LETTERS}]+)|{SPACE}*[^{SPACE}\n{LETTERS}]+|{SPACE}+"
+DICTIONARY_UNITS = 1 << 17
+#: Texts whose ids a worker holds at once.
+CHUNK_ROWS = 500
 LONGEST_UNIT = 32
 
 
@@ -51,6 +55,12 @@ class PieceTable:
         known = [(self.numbers[p],) if p in self.numbers else tuple(self.first_byte + b for b in p.encode("utf-8", "replace")) for p in parts]
         return tuple(chain.from_iterable(known))
 
+    def written(self) -> list[bytes]:
+        """What each piece stands for; nothing for control pieces."""
+        texts = [p.replace(SPACE, " ").encode() if p in self.ranks else b"" for p in self.pieces]
+        texts[self.first_byte : self.first_byte + 256] = [bytes([b]) for b in range(256)]
+        return texts
+
 
 def load_pieces(model_file: str | None = None) -> PieceTable:
     """The table of a model file; by default piece_bpe_32k.model in the folder that TOKENIZER_DIR names."""
@@ -58,6 +68,8 @@ def load_pieces(model_file: str | None = None) -> PieceTable:
     every = range(model.get_piece_size())
     pieces = [model.id_to_piece(i) for i in every]
     plain = [i for i in every if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
+    if any(re.search(f"[^{SPACE}]{SPACE}|[{LETTERS}][^{LETTERS}_]", pieces[i]) for i in plain):
+        raise ValueError("the model has pieces that span two units")
     merges = sorted(plain, key=lambda i: (-model.get_score(i), i))
     ranks = {pieces[i]: rank for rank, i in enumerate(merges)}
     return PieceTable(pieces, ranks, {pieces[i]: i for i in plain}, next(i for i in every if model.is_byte(i)))
@@ -65,6 +77,23 @@ def load_pieces(model_file: str | None = None) -> PieceTable:
 
 def merged(unit: str, ranks: dict[str, int]) -> list[str]:
     """Parts of a unit after all merges: always the pair of neighbours with the lowest rank, the leftmost of equals."""
+    if len(unit) > 4 * LONGEST_UNIT:
+        return merged_long(unit, ranks)
+    parts, never = list(unit), len(ranks)
+    pairs = [ranks.get(a + b, never) for a, b in zip(unit, unit[1:], strict=False)]
+    while pairs and (best := min(pairs)) < never:
+        i = pairs.index(best)
+        parts[i] += parts.pop(i + 1)
+        del pairs[i]
+        if i:
+            pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], never)
+        if i < len(pairs):
+            pairs[i] = ranks.get(parts[i] + parts[i + 1], never)
+    return parts
+
+
+def merged_long(unit: str, ranks: dict[str, int]) -> list[str]:
+    """The same with a heap, whose time hardly grows faster than the unit."""
     parts: list[str | None] = list(unit)
     after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
     heap = [(ranks[a + b], i, a, b) for i, (a, b) in enumerate(zip(unit, unit[1:], strict=False)) if a + b in ranks]
@@ -142,43 +171,48 @@ def dictionary(texts: DataFrame, table: PieceTable, size: int = DICTIONARY_UNITS
 
 
 def encoder(texts: DataFrame, table: PieceTable):
-    """A function from a text column to a column of piece ids, with a dictionary made for ``texts``.
+    """A function from a text column to its piece ids and whether they decode to exactly that text.
 
-    Any text can be encoded, not only those. A null or empty text has no ids.
+    Its dictionary is made for ``texts``. Any text can be encoded, not only those. A null or empty text has no ids.
     """
     shared = texts.sparkSession.sparkContext.broadcast((dictionary(texts, table), table))
 
-    @F.pandas_udf("array<int>")
-    def encode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def encode(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known, table = shared.value
-        rare = Memo(lambda unit: known.get(unit) or table.ids(merged(unit, table.ranks)))
-        split = re.compile(UNIT).findall
+        rare = Memo(lambda unit: known.get(unit) or table.ids(merged(unit, table.ranks)), limit=100_000)
+        split, written = re.compile(UNIT).findall, table.written()
 
         def ids(text: str | None) -> np.ndarray:
             units = split(SPACE + text.replace(" ", SPACE)) if text else ()
             return np.fromiter(chain.from_iterable(map(rare.__getitem__, units)), np.int32)
 
         for column in columns:
-            yield pd.Series([ids(text) for text in column], dtype=object)
+            for at in range(0, len(column), CHUNK_ROWS):
+                texts = column[at : at + CHUNK_ROWS]
+                found = [ids(text) for text in texts]
+                restored = [decoded(some, written) == (text or "") for some, text in zip(found, texts, strict=True)]
+                yield pd.DataFrame({"ids": found, "restored": restored})
 
     return encode
 
 
 def decoder(table: PieceTable):
     """A function from a column of piece ids to the text they stand for; null or empty ids give an empty text."""
-    first = table.first_byte
-    written = [p.replace(SPACE, " ").encode() if p in table.ranks else b"" for p in table.pieces]
-    written[first : first + 256] = [bytes([b]) for b in range(256)]
+    written = table.written()
 
     @F.pandas_udf("string")
     def decode(column: pd.Series) -> pd.Series:
-        return pd.Series(
-            [b"".join([written[i] for i in ids]).decode("utf-8", "replace")[1:] if ids is not None else "" for ids in column], dtype=object
-        )
+        return pd.Series([decoded(ids, written) if ids is not None else "" for ids in column], dtype=object)
 
     return decode
 
 
+def decoded(ids: np.ndarray, written: list[bytes]) -> str:
+    """The text of piece ids, without the space that every encoding starts with."""
+    return b"".join([written[i] for i in ids]).decode("utf-8", "replace")[1:]
+
+
 def document_pieces(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
     """Every document's piece ids, their number, and whether they decode to exactly its text."""
     return encoded_documents(read_table(spark, root, "documents"), model_file)
@@ -186,6 +220,5 @@ def document_pieces(spark: SparkSession, root: str, model_file: str | None = Non
 
 def encoded_documents(documents: DataFrame, model_file: str | None = None) -> DataFrame:
     table = load_pieces(model_file)
-    encoded = documents.select("doc_id", "text", encoder(documents.select("text"), table)("text").alias("ids"))
-    restored = decoder(table)("ids") == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", restored.alias("restored"))
+    encoded = documents.select("doc_id", encoder(documents.select("text"), table)("text").alias("found")).select("doc_id", "found.*")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "restored")
