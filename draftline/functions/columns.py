@@ -74,11 +74,6 @@ def normalise_name(name: Column) -> Column:
     return F.lower(strip_space(nfc(name)))
 
 
-def sum_as_count(value: Column) -> Column:
-    """A stat as an addable number: booleans count 1 for true, nulls count 0."""
-    return F.coalesce(value.cast("double"), F.lit(0.0))
-
-
 def team_label(team_id: Column, manager: Column) -> Column:
     """The manager's name, or the team id as text when the name is unknown."""
     return F.coalesce(manager, team_id.cast("string"))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftline.functions.columns import stat_label, sum_as_count, team_label
+from draftline.functions.columns import stat_label, team_label
 from draftline.operators.scoring import OTHER_STATS
 
 #: Stats the form guide can rank by, in menu order ("points" is the total with null as 0).
@@ -135,8 +135,17 @@ def _gw_window(df: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
     return df
 
 
-def _stat_value(stat: str) -> Column:
-    return sum_as_count(F.col(stat))
+def _stat_sum(stat: str) -> Column:
+    """Sum of a stat; exact, so equal totals stay equal whatever order the rows are added in."""
+    return F.sum(F.coalesce(F.col(stat).cast("decimal(20,6)"), F.lit(0))).cast("double")
+
+
+def stat_catalog(stats: DataFrame) -> DataFrame:
+    """The stat columns of the stored stats table, in column order, with display labels."""
+    columns = [c for c in stats.columns if "stats" in c]
+    filled = stats.agg(*[F.count(c).alias(c) for c in columns]).unpivot([], columns, "column_name", "filled")
+    place = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name")) - 1
+    return filled.select(place.cast("int").alias("idx"), "column_name", stat_label(F.col("column_name")).alias("label"))
 
 
 def form_guide(
@@ -154,7 +163,7 @@ def form_guide(
     pairs = (
         _gw_window(scored, lo, hi)
         .groupBy("league_id", "team_id", "element")
-        .agg(F.sum(_stat_value(stat)).alias("value"), F.min("web_name").alias("player"))
+        .agg(_stat_sum(stat).alias("value"), F.min("web_name").alias("player"))
     )
     best = top_k(pairs, ["league_id"], [F.col("value").desc(), F.col("element"), F.col("team_id")], k)
     return label_managers(best, managers).select(
@@ -173,7 +182,7 @@ def form_guide_all_stats(
     sums = (
         _gw_window(scored, lo, hi)
         .groupBy("league_id", "team_id", "element")
-        .agg(F.min("web_name").alias("player"), *[F.sum(_stat_value(s)).alias(s) for s in FORM_STATS])
+        .agg(F.min("web_name").alias("player"), *[_stat_sum(s).alias(s) for s in FORM_STATS])
     )
     long = _unpivot_stats(sums, ["league_id", "team_id", "element", "player"], FORM_STATS)
     best = top_k(long, ["stat", "league_id"], [F.col("value").desc(), F.col("element"), F.col("team_id")], k)
@@ -199,7 +208,7 @@ def stat_leaders(
     players = (
         _gw_window(gameweeks, lo, hi)
         .groupBy("fantasy_id")
-        .agg(F.sum(_stat_value(stat)).alias("value"), F.min("web_name").alias("player"))
+        .agg(_stat_sum(stat).alias("value"), F.min("web_name").alias("player"))
     )
     order = [F.col("value").desc(), F.col("fantasy_id")]
     best = players.orderBy(*order).limit(k)
@@ -212,7 +221,7 @@ def stat_leaders_all_stats(
     sums = (
         _gw_window(gameweeks, lo, hi)
         .groupBy("fantasy_id")
-        .agg(F.min("web_name").alias("player"), *[F.sum(_stat_value(s)).alias(s) for s in LEADER_STATS])
+        .agg(F.min("web_name").alias("player"), *[_stat_sum(s).alias(s) for s in LEADER_STATS])
     )
     long = _unpivot_stats(sums, ["fantasy_id", "player"], LEADER_STATS)
     best = top_k(long, ["stat"], [F.col("value").desc(), F.col("fantasy_id")], k)

@@ -17,33 +17,44 @@ from draftline.session import scratch_dir, session_time_zone
 from draftline.sources.landed import Landing
 from draftline.sources.store import Store
 
-FULL_SEASON = (1, 38)
-
-
 def _store(spark: SparkSession, store: str | None) -> Store:
     return Store(spark, store or scratch_dir(spark, "store"))
 
 
-def _range(lo: int | None, hi: int | None) -> tuple[int, int]:
-    return (FULL_SEASON[0] if lo is None else lo, FULL_SEASON[1] if hi is None else hi)
+def closed_range(store: Store, landing: Landing, lo: int | None, hi: int | None) -> tuple[int, int]:
+    """``lo..hi`` with an open end set to the first or last gameweek that is landed or stored."""
+    if lo is not None and hi is not None:
+        return lo, hi
+    feeds = landing.pick_docs().select("gw").unionByName(landing.live_stats().select("gw"))
+    found = [gw for gw in feeds.agg(F.min("gw"), F.max("gw")).first() if gw is not None]
+    known = found + store.stored_gws("player_picks") + store.stored_gws("player_stats")
+    return (min(known, default=1) if lo is None else lo, max(known, default=0) if hi is None else hi)
+
+
+def _replace(st: Store, landing: Landing, table: str, rows: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
+    """Replace a range of a fact table, or without a range the whole table; returns the stored rows."""
+    if lo is None and hi is None:
+        st.overwrite_facts(table, rows)
+        return st.read(table)
+    lo, hi = closed_range(st, landing, lo, hi)
+    st.replace_gws(table, rows, lo, hi)
+    return st.read(table).where(F.col("gw").between(lo, hi))
 
 
 def load_player_picks(
     spark: SparkSession, root: str, lo: int | None = None, hi: int | None = None, store: str | None = None
 ) -> DataFrame:
     """Squad documents into ``player_picks``: one row per slot of each counted document."""
-    st = _store(spark, store)
-    lo, hi = _range(lo, hi)
-    st.replace_gws("player_picks", loaders.player_picks(Landing(spark, root).pick_docs(), lo, hi), lo, hi)
-    return st.read("player_picks").where(F.col("gw").between(lo, hi))
+    landing = Landing(spark, root)
+    return _replace(_store(spark, store), landing, "player_picks", loaders.player_picks(landing.pick_docs(), lo, hi), lo, hi)
 
 
 def unreadable_ratings(live_stats: DataFrame) -> DataFrame:
     """Lines whose rating text is not a decimal number; they load with a null rating."""
     rating = F.col("stats.rating")
     return (
-        live_stats.dropDuplicates(["fetch_id", "id"])
-        .where(rating.isNotNull() & ~F.coalesce(is_decimal_text(rating), F.lit(False)))
+        live_stats.where(rating.isNotNull() & ~F.coalesce(is_decimal_text(rating), F.lit(False)))
+        .dropDuplicates(["fetch_id", "id"])
         .select("fetch_id", "id", "gw", "batch", F.lit("bad_rating").alias("problem"), rating.alias("rating"))
     )
 
@@ -63,12 +74,11 @@ def load_player_stats(
     rating as null.
     """
     st = _store(spark, store)
-    lo, hi = _range(lo, hi)
-    lines = Landing(spark, root).live_stats()
-    quarantine = quarantine or st.path("_quarantine/ratings")
-    unreadable_ratings(lines.where(F.col("gw").between(lo, hi))).write.mode("overwrite").parquet(quarantine)
-    st.replace_gws("player_stats", loaders.player_stats(lines, lo, hi), lo, hi)
-    return st.read("player_stats").where(F.col("gw").between(lo, hi))
+    landing = Landing(spark, root)
+    lines = landing.live_stats()
+    asked = lines.where(F.col("gw").between(*closed_range(st, landing, lo, hi))) if (lo, hi) != (None, None) else lines
+    unreadable_ratings(asked).write.mode("overwrite").parquet(quarantine or st.path("_quarantine/ratings"))
+    return _replace(st, landing, "player_stats", loaders.player_stats(lines, lo, hi), lo, hi)
 
 
 def load_draft_players(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

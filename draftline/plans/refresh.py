@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from draftline import schemas
-from draftline.functions.columns import stat_label
 from draftline.operators import audit, loaders, reports, validation
+from draftline.plans.loads import closed_range
 from draftline.plans.model import League
 from draftline.session import scratch_dir, session_time_zone
 from draftline.sources.landed import Landing
@@ -136,6 +136,12 @@ class Decision:
     end_gw: int | None
     load_hi: int | None
     now: dt.datetime | None
+    stored_at: dt.datetime | None = None
+
+
+def as_session_clock(now: dt.datetime | None) -> dt.datetime | None:
+    """A moment as Spark hands timestamps to Python: without a zone, in the local one."""
+    return now if now is None or now.tzinfo is None else now.astimezone().replace(tzinfo=None)
 
 
 def decide(
@@ -149,6 +155,7 @@ def decide(
     """
     feed = landing.deadline_feed()
     seq = audit.snapshot_sequence(feed)
+    now = as_session_clock(now)
     if now is None:
         now = feed.agg(F.max("fetched_at")).first()[0]
     if stored is None:
@@ -175,7 +182,7 @@ def decide(
     else:
         end = start
     load_hi = max(end, newest_finished) if newest_finished is not None else end
-    return Decision(False, start, end, load_hi, now)
+    return Decision(False, start, end, load_hi, now, stored_row["fetched_at"])
 
 
 def refresh_window(spark: SparkSession, root: str, stored: int | None = None, now: dt.datetime | None = None) -> DataFrame:
@@ -219,27 +226,37 @@ def _collected(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame([tuple(r) for r in rows], schemas.ROW_COUNTS)
 
 
+def _load_all_facts(store: Store, landing: Landing, lo: int | None = None, hi: int | None = None) -> list[DataFrame]:
+    """Replace both fact tables whole with the landed gameweeks, by default all of them."""
+    return [
+        store.overwrite_facts("player_stats", loaders.player_stats(landing.live_stats(), lo, hi)),
+        store.overwrite_facts("player_picks", loaders.player_picks(landing.pick_docs(), lo, hi)),
+    ]
+
+
 def bootstrap_into(store: Store, landing: Landing, end: int | None) -> DataFrame:
-    counts: list[DataFrame] = []
-    if end is not None and end >= 1:
-        counts += _load_facts(store, landing, 1, end)
-    counts += _write_snapshots(store, landing)
-    return _collected(_union(counts))
+    """Gameweeks 1 to ``end`` and the snapshots; what the store held before is gone."""
+    if end is None and store.is_empty():
+        return _collected(_union(_write_snapshots(store, landing)))
+    return _collected(_union(_load_all_facts(store, landing, 1, end or 0) + _write_snapshots(store, landing)))
+
+
+def current_gameweek(landing: Landing, now: dt.datetime | None) -> int | None:
+    state = audit.newest_game_state(landing.game_state(), now).first()
+    return None if state is None else state["current_event"]
 
 
 def bootstrap_load(spark: SparkSession, root: str, now: dt.datetime | None = None, store: str | None = None) -> DataFrame:
     """Fill a store: snapshots, then both fact tables for gameweeks 1 to the current one.
 
-    A store that already holds tables gets the same treatment: every written
-    partition is replaced, so running it twice leaves the same store.
+    A store that already holds tables is replaced whole, so no gameweek of an
+    older load survives and running it twice leaves the same store.
     """
     landing = Landing(spark, root)
-    now = now or landing.latest_fetch()
+    now = as_session_clock(now) or landing.latest_fetch()
     landing = landing.as_of(now)
     st_ = _store(spark, store)
-    gs = audit.newest_game_state(landing.game_state(), now).first()
-    end = None if gs is None else gs["current_event"]
-    counts = bootstrap_into(st_, landing, end)
+    counts = bootstrap_into(st_, landing, current_gameweek(landing, now))
     st_.log_loads(counts, now)
     return counts
 
@@ -251,11 +268,20 @@ def incremental_refresh(
     now: dt.datetime | None = None,
     store: str | None = None,
 ) -> DataFrame:
-    """One hourly refresh: reload the window's gameweeks and replace the snapshots."""
+    """One hourly refresh: reload the window's gameweeks and replace the snapshots.
+
+    The window assumes a store that the previous run left. A new store is first
+    filled as that run would have left it, so no earlier gameweek is missing;
+    the result lists the window's rows only.
+    """
     landing = Landing(spark, root)
     d = decide(landing, stored, now)
-    landing = landing.as_of(d.now)
     st_ = _store(spark, store)
+    if not d.bootstrap and st_.is_empty():
+        before = landing.as_of(d.stored_at)
+        # Game states are fetched on their own schedule; the stored calendar may know of later gameweeks.
+        bootstrap_into(st_, before, max(current_gameweek(before, d.stored_at) or 0, d.start_gw))
+    landing = landing.as_of(d.now)
     if d.bootstrap:
         counts = bootstrap_into(st_, landing, d.end_gw)
     else:
@@ -269,10 +295,13 @@ def incremental_refresh(
 
 
 def backfill_gameweeks(
-    spark: SparkSession, root: str, lo: int = 1, hi: int = SEASON_GAMEWEEKS, store: str | None = None
+    spark: SparkSession, root: str, lo: int | None = None, hi: int | None = None, store: str | None = None
 ) -> DataFrame:
-    """Reload gameweeks ``lo..hi`` of both fact tables from everything landed."""
+    """Reload gameweeks ``lo..hi`` of both fact tables from everything landed; without a range, all gameweeks."""
     st_ = _store(spark, store)
+    if lo is None and hi is None:
+        return _collected(_union(_load_all_facts(st_, Landing(spark, root))))
+    lo, hi = closed_range(st_, Landing(spark, root), lo, hi)
     if lo > hi:
         return spark.createDataFrame([], schemas.ROW_COUNTS)
     return _collected(_union(_load_facts(st_, Landing(spark, root), lo, hi)))
@@ -448,16 +477,10 @@ def report_tables(league: League) -> dict[str, DataFrame]:
         "form_guide_all_stats": reports.form_guide_all_stats(league.scored, league.managers),
         "stat_leaders_all_stats": reports.stat_leaders_all_stats(league.gameweeks),
         "month_list": league.month_list,
-        "stat_catalog": _stat_catalog(league),
+        "stat_catalog": reports.stat_catalog(league.stats),
     }
 
 
-def _stat_catalog(league: League) -> DataFrame:
-    columns = [c for c in league.stats.columns if "stats" in c]
-    names = league.stats.sparkSession.createDataFrame(list(enumerate(columns)), "idx int, column_name string")
-    return names.select("idx", "column_name", stat_label(F.col("column_name")).alias("label"))
-
-
 def publish_from_store(store: Store, out: str) -> DataFrame:
     """Write every report table from ``store`` under ``out``, each replaced whole.
 
@@ -486,7 +509,7 @@ def publish_reports(spark: SparkSession, root: str, store: str | None = None, ou
     st_ = _store(spark, store)
     if store is None:
         landing = Landing(spark, root)
-        _collected(_union(_load_facts(st_, landing, 1, SEASON_GAMEWEEKS) + _write_snapshots(st_, landing)))
+        _collected(_union(_load_all_facts(st_, landing) + _write_snapshots(st_, landing)))
     return publish_from_store(st_, out or f"{st_.root}/_reports")
 
 

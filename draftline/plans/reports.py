@@ -11,10 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from draftline import schemas
-from draftline.functions.columns import stat_label
 from draftline.operators import crosswalk as xw
 from draftline.operators import reports
 from draftline.operators import standings as st
@@ -245,9 +242,7 @@ def gw_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 def stat_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The stats table's selectable stat columns, in column order, with display labels."""
-    columns = [c for c in _league(spark, root).stats.columns if "stats" in c]
-    names = spark.createDataFrame(list(enumerate(columns)), "idx int, column_name string")
-    return names.select("idx", "column_name", stat_label(F.col("column_name")).alias("label"))
+    return reports.stat_catalog(_league(spark, root).stats)
 
 
 def league_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -309,15 +304,3 @@ def team_season_history(spark: SparkSession, root: str, team: str | None = None)
         "monthly_rank",
         "month_top_scorer",
     )
-
-
-STAT_CATALOG_SCHEMA = T.StructType(
-    [
-        T.StructField("idx", T.IntegerType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("label", T.StringType()),
-    ]
-)
-
-#: Stat columns offered by the reports, as stored.
-STAT_COLUMNS = schemas.STAT_COLUMNS

@@ -117,7 +117,7 @@ class Store:
         """
         return self.replace_gw_set(table, df, range(lo, hi + 1))
 
-    def replace_gw_set(self, table: str, df: DataFrame, gws) -> DataFrame:
+    def replace_gw_set(self, table: str, df: DataFrame, gws, schema: T.StructType | None = None) -> DataFrame:
         """Replace the partitions of the gameweeks ``gws`` with the rows of ``df`` in them.
 
         Rows per gameweek are observed during the write (one conditional count
@@ -128,7 +128,7 @@ class Store:
         gws = sorted(set(int(g) for g in gws))
         if not gws:
             return self.spark.createDataFrame([], schemas.ROW_COUNTS)
-        schema = _SCHEMAS[table]
+        schema = schema or _SCHEMAS[table]
         rows = df.where(F.col("gw").isin(gws)).select(*[F.col(f.name) for f in schema.fields])
         before = set(self.stored_gws(table))
         # Observed in the write's final stage, where each task's counts are applied once even when retried.
@@ -152,9 +152,9 @@ class Store:
     def overwrite_facts(self, table: str, df: DataFrame) -> DataFrame:
         """Replace a fact table whole; returns rows written per gameweek."""
         schema = _SCHEMAS[table]
-        _by_gameweek(df.select(*[F.col(f.name) for f in schema.fields])).write.mode("overwrite").partitionBy(
-            "gw"
-        ).parquet(self.path(table))
+        _by_gameweek(df.select(*[F.col(f.name) for f in schema.fields])).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).partitionBy("gw").parquet(self.path(table))
         return self.row_counts(table)
 
     def row_counts(self, table: str, lo: int | None = None, hi: int | None = None) -> DataFrame:

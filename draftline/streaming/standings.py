@@ -31,13 +31,9 @@ def refresh_standings(landing: Landing, store: Store, from_gw: int) -> None:
     # Every team ranked in a league and gameweek has stored slots there, so their count bounds the rank groups.
     bound = st.league_week_bound(stored.select("league_id", "gw"))
     table = st.standings(scored_picks(picks, pairs, store.read("player_stats"), calendar), bound)
-    (
-        table.where(F.col("gw") >= from_gw)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("gw")
-        .parquet(store.path("standings"))
-    )
+    # A gameweek restated to nothing has no standings any more, so those written before count as well.
+    weeks = {gw for gw in store.stored_gws("player_picks") + store.stored_gws("standings") if gw >= from_gw}
+    store.replace_gw_set("standings", table, weeks, table.schema)
 
 
 def streaming_standings(spark: SparkSession, root: str, store: str | None = None, checkpoint: str | None = None) -> DataFrame:
