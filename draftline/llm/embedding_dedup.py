@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,7 @@ TILE = 1024
 STEPS = 1024
 
 
+@cache
 def rotation(size: int) -> np.ndarray:
     """A fixed random rotation."""
     return np.linalg.qr(np.random.default_rng(3).normal(size=(size, size)))[0]
@@ -46,6 +48,7 @@ def rotated_steps(units: np.ndarray) -> np.ndarray:
     return np.rint(units @ rotation(units.shape[1]) * STEPS).astype(np.float32)
 
 
+@cache
 def part_limits(size: int, cosine: float) -> list[tuple[slice, float]]:
     """The components of each part and its share of the squared distance, in steps, with room for the rounding."""
     edges = np.linspace(0, size, min(PARTS, size) + 1).astype(int)
