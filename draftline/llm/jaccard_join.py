@@ -121,6 +121,11 @@ def similar(pairs: DataFrame, documents: DataFrame, size: int, percent: int) ->
                 keep.append(100 * common >= percent * (len(left) + len(right) - common))
             yield batch.loc[keep, ["a", "b"]]
 
+    # Only texts that may be in a pair cross the network: those whose hashed id is in a table of at most 2**20 slots.
+    pairs = pairs.checkpoint()
+    slot = F.pmod(F.xxhash64("id"), F.lit(1 << 20))
+    slots = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot.alias("slot")).distinct()
+    documents = documents.join(F.broadcast(slots), slot == F.col("slot"), "left_semi")
     texts = pairs.join(documents.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     return texts.join(documents.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").mapInPandas(verify, "a long, b long")
 
