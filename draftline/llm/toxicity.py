@@ -75,7 +75,7 @@ class ToxicityModel:
 
 
 def train(
-    texts: list[str], labels: list[int], dim: int = 4, epochs: int = 4, batch: int = 512, rate: float = 0.3, per_text: int = 12, seed: int = 7
+    texts: list[str], labels: list[int], dim: int = 4, epochs: int = 12, batch: int = 512, rate: float = 0.3, per_text: int = 12, seed: int = 7
 ) -> ToxicityModel:
     """Fit vectors and softmax with Adagrad steps over passages, then the scale of whole texts.
 
