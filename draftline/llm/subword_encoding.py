@@ -14,6 +14,7 @@ import heapq
 import math
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -33,6 +34,7 @@ LETTERS = "0-9A-Za-zÀ-ÖØ-öø-ɏ"
 # Spaces and signs with the letters and digits after them; an underscore after letters holds on to all that follows.
 UNIT = f"\n|{SPACE}*[^{SPACE}\n{LETTERS}]*(?:[{LETTERS}]+_[^{SPACE}\n]*|[{LETTERS}]+)|{SPACE}*[^{SPACE}\n{LETTERS}]+|{SPACE}+"
 DICTIONARY_UNITS = 1 << 17
+COUNTED_UNITS = 200_000
 #: Texts whose ids a worker holds at once.
 CHUNK_ROWS = 500
 LONGEST_UNIT = 32
@@ -113,10 +115,27 @@ def merged_long(unit: str, ranks: dict[str, int]) -> list[str]:
 
 
 def unit_counts(texts: DataFrame) -> DataFrame:
-    """unit, uses: the units of all texts that come up more than once and are short enough for the lattice."""
-    marked = F.translate(F.concat(F.lit(" "), "text"), " ", SPACE)
-    units = texts.where("text != ''").select(F.explode(F.regexp_extract_all(marked, F.lit(UNIT), F.lit(0))).alias("unit"))
-    return units.where(F.char_length("unit") <= LONGEST_UNIT).groupBy("unit").agg(F.count("*").alias("uses")).where("uses > 1")
+    """unit, uses: the units of all texts that come up more than once and are short enough for the lattice.
+
+    Tasks count what they read and hand on their counts whenever they hold ``COUNTED_UNITS`` different units.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        split, found = re.compile(UNIT).findall, Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                found.update(split(SPACE + text.replace(" ", SPACE)))
+                if len(found) > COUNTED_UNITS:
+                    yield counted(found)
+                    found.clear()
+        yield counted(found)
+
+    def counted(found: Counter) -> pd.DataFrame:
+        short = {unit: uses for unit, uses in found.items() if len(unit) <= LONGEST_UNIT}
+        return pd.DataFrame({"unit": list(short), "uses": list(short.values())}).astype({"unit": object, "uses": "int64"})
+
+    units = texts.where("text != ''").select("text").mapInPandas(count, "unit string, uses long")
+    return units.groupBy("unit").agg(F.sum("uses").alias("uses")).where("uses > 1")
 
 
 def merge_step(cuts: Column, edges: Column) -> Column:
