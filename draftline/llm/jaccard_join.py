@@ -4,7 +4,8 @@ Every text is a set of hashed shingles in one global order, rare ones first. Two
 shingle within a short prefix of both. Shingles of a frequent class would bring together many texts that have little
 else in common, so for these the prefix is extended by one and pairs of shingles are indexed instead. Texts under one
 key are compared with the key's first text, and then with those under the key that are still in another group, so a
-large group of near copies costs about one comparison a text, and no link is lost. Candidates are verified exactly.
+large group of near copies costs about one comparison a text, and no link is lost. A sketch of each set bounds how much
+two sets differ, which rules out most texts that only come close; the other candidates are verified exactly.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ CLASS_BLOCK = 1 << 12
 #: Texts of up to this many shingles index pairs of frequent ones. Longer texts hold enough rare ones, and a bound on
 #: the prefix bounds the pairs.
 PAIRED_SIZE = 200
+#: 64-bit words of a set's sketch. A difference of up to about as many shingles as the sketch has bits shows in it.
+SKETCH_WORDS = 8
 
 
 def shingle_set(text: str | None, size: int, memo: Memo) -> np.ndarray:
@@ -84,8 +87,23 @@ def index_keys(shingles: np.ndarray, classes: np.ndarray, usual: float, percent:
     return np.concatenate([singles if n > PAIRED_SIZE else singles[~frequent[:prefix]], pairs])
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of shingles falls on it.
+
+    Every bit in which two sketches differ stands for at least one shingle that only one of the sets has.
+    """
+    bits = np.bincount((shingles & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+def may_link(n: Column, sketch: Column, other_n: Column, other_sketch: Column, percent: int) -> Column:
+    """False only where sizes and sketches prove that two sets are less than ``percent`` similar."""
+    differ = sum((F.bit_count(sketch[i].bitwiseXOR(other_sketch[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    return (100 * n >= percent * other_n) & (100 * other_n >= percent * n) & ((100 + percent) * differ <= (100 - percent) * (n + other_n))
+
+
 def signatures(documents: DataFrame, size: int, percent: int, classes: np.ndarray) -> DataFrame:
-    """id, n_shingles, a hash of the whole set (null if empty), and the index keys of every text."""
+    """id, n_shingles, a hash of the whole set (null if empty), its sketch, and the index keys of every text."""
 
     usual = float(classes.mean())
     shared = documents.sparkSession.sparkContext.broadcast(classes.astype(np.int32) if classes.max(initial=0) < 1 << 31 else classes)
@@ -99,11 +117,12 @@ def signatures(documents: DataFrame, size: int, percent: int, classes: np.ndarra
                     "id": batch["id"],
                     "n_shingles": [len(s) for s in sets],
                     "same": [xxh3_128_hexdigest(s.tobytes()) if len(s) else None for s in sets],
+                    "sketch": [parity_sketch(s) for s in sets],
                     "keys": [index_keys(s, shared.value, usual, percent).view(np.int64) for s in sets],
                 }
             )
 
-    return documents.mapInPandas(sign, "id long, n_shingles long, same string, keys array<long>")
+    return documents.mapInPandas(sign, "id long, n_shingles long, same string, sketch array<long>, keys array<long>")
 
 
 def similar(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
@@ -145,19 +164,20 @@ def jaccard_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     first = shown.groupBy("key").agg(F.min(F.struct("id", "n_shingles")).alias("first"), F.max("id").alias("last")).where("first.id != last")
     shared = shown.join(first.select("key", "first"), "key").checkpoint()
 
-    def alike(n: Column, other: Column) -> Column:
-        return (100 * n >= percent * other) & (100 * other >= percent * n)
+    sketches = signed.join(classes.select("id"), "id", "left_semi").select("id", "n_shingles", "sketch").dropDuplicates(["id"])
+    other_sketches = sketches.select(*(F.col(c).alias(f"other_{c}") for c in sketches.columns))
+    possible = may_link(F.col("n_shingles"), F.col("sketch"), F.col("other_n_shingles"), F.col("other_sketch"), percent)
 
-    to_first = shared.where((F.col("id") != F.col("first.id")) & alike(F.col("n_shingles"), F.col("first.n_shingles")))
-    to_first = to_first.select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
+    to_first = shared.where("id != first.id").select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
+    to_first = to_first.join(sketches, F.col("b") == F.col("id")).join(other_sketches, (F.col("a") == F.col("other_id")) & possible).select("a", "b").checkpoint()
     links = similar(to_first, documents, size, percent).checkpoint()
     groups = component_ids(links)
     placed = shared.join(groups, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     apart = placed.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low != high").select("key")
-    open_rows = placed.join(apart, "key").select("key", "id", "n_shingles", "component_id")
-    other = open_rows.select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "n_shingles", "component_id")))
+    open_rows = placed.join(apart, "key").select("key", "id", "component_id").join(sketches, "id")
+    other = open_rows.select("key", *(F.col(c).alias(f"other_{c}") for c in open_rows.columns if c != "key"))
     apart_pair = (F.col("id") < F.col("other_id")) & (F.col("component_id") != F.col("other_component_id"))
-    rest = open_rows.join(other, "key").where(apart_pair & alike(F.col("n_shingles"), F.col("other_n_shingles")))
+    rest = open_rows.join(other.withColumnRenamed("key", "other_key"), (F.col("key") == F.col("other_key")) & apart_pair & possible)
     rest = rest.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct().join(to_first, ["a", "b"], "left_anti")
     more = similar(rest, documents, size, percent)
     joined = component_ids(groups.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(more))
