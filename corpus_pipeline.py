@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftline.llm.jaccard_join import jaccard_groups
+from draftline.llm.jaccard_join import hash_slot, id_slots, jaccard_groups
 from draftline.llm.labelled import read_table
 from draftline.llm.personal_data import redacted, train_field
 from draftline.llm.source_mixing import mix
@@ -30,8 +30,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     Documents without words or without an id stay. Rows that repeat an id are one document and stay or go together.
     """
     groups = jaccard_groups(docs.select(F.col("doc_id").alias("id"), "text"), size=5, percent=80)
-    copies = groups.where("id != component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = groups.where("id != component_id").select(F.col("id").alias("doc_id")).checkpoint()
+    # Most documents share no slot with a copy and stay where they are; only the others are joined by id.
+    slots = id_slots(copies)
+    on_slot = hash_slot("doc_id") == slots["slot"]
+    unsure = docs.join(slots, on_slot, "left_semi").join(copies, "doc_id", "left_anti")
+    return docs.join(slots, on_slot, "left_anti").union(unsure.select(docs.columns))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -125,6 +125,15 @@ def signatures(documents: DataFrame, size: int, percent: int, classes: np.ndarra
     return documents.mapInPandas(sign, "id long, n_shingles long, same string, sketch array<long>, keys array<long>")
 
 
+def id_slots(ids: DataFrame) -> DataFrame:
+    """The slots that a column of ids falls on, of 2**20, for a broadcast: rows on no such slot need no join by id."""
+    return F.broadcast(ids.select(hash_slot(ids.columns[0]).alias("slot")).distinct())
+
+
+def hash_slot(name: str) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(1 << 20))
+
+
 def similar(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose texts are at least ``percent`` similar."""
 
@@ -140,11 +149,9 @@ def similar(pairs: DataFrame, documents: DataFrame, size: int, percent: int) ->
                 keep.append(100 * common >= percent * (len(left) + len(right) - common))
             yield batch.loc[keep, ["a", "b"]]
 
-    # Only texts that may be in a pair cross the network: those whose hashed id is in a table of at most 2**20 slots.
+    # Only texts that may be in a pair cross the network.
     pairs = pairs.checkpoint()
-    slot = F.pmod(F.xxhash64("id"), F.lit(1 << 20))
-    slots = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot.alias("slot")).distinct()
-    documents = documents.join(F.broadcast(slots), slot == F.col("slot"), "left_semi")
+    documents = documents.join(id_slots(pairs.select(F.explode(F.array("a", "b")))), hash_slot("id") == F.col("slot"), "left_semi")
     texts = pairs.join(documents.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     return texts.join(documents.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").mapInPandas(verify, "a long, b long")
 
@@ -160,15 +167,17 @@ def jaccard_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     documents = documents.select("id", "text")
     signed = signatures(documents, size, percent, shingle_classes(documents, size)).checkpoint()
     classes = signed.where("same is not null and id is not null").groupBy("same").agg(F.min("id").alias("id"))
-    shown = signed.join(classes.select("id"), "id", "left_semi").select("id", "n_shingles", F.explode("keys").alias("key"))
-    first = shown.groupBy("key").agg(F.min(F.struct("id", "n_shingles")).alias("first"), F.max("id").alias("last")).where("first.id != last")
+    shown = signed.join(classes.select("id"), "id", "left_semi").select("id", F.explode("keys").alias("key"))
+    # Dealt by key once: the aggregate and the join below both read this exchange.
+    shown = shown.where("key is not null").repartition("key")
+    first = shown.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
     shared = shown.join(first.select("key", "first"), "key").checkpoint()
 
     sketches = signed.join(classes.select("id"), "id", "left_semi").select("id", "n_shingles", "sketch").dropDuplicates(["id"])
     other_sketches = sketches.select(*(F.col(c).alias(f"other_{c}") for c in sketches.columns))
     possible = may_link(F.col("n_shingles"), F.col("sketch"), F.col("other_n_shingles"), F.col("other_sketch"), percent)
 
-    to_first = shared.where("id != first.id").select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
+    to_first = shared.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     to_first = to_first.join(sketches, F.col("b") == F.col("id")).join(other_sketches, (F.col("a") == F.col("other_id")) & possible).select("a", "b").checkpoint()
     links = similar(to_first, documents, size, percent).checkpoint()
     groups = component_ids(links)
