@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+import corpus_pipeline
 from draftline.llm import (
     embedding_dedup,
     html_text,
@@ -149,3 +150,25 @@ def test_classifiers_on_held_out_documents(spark, data_dir):
     for job, label, least in ((toxicity.document_toxicity, "toxic", 0.95), (quality.document_quality, "quality", 0.95)):
         scored = job(spark, f"{data_dir}/sf0.1").where("held_out").join(labels, "doc_id")
         assert scored.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
+
+
+def test_one_document_of_each_near_copy_group_stays(spark, documents):
+    groups = jaccard_join.jaccard_groups(documents.withColumnRenamed("doc_id", "id")).collect()
+    docs = documents.withColumn("slot", F.lit(1)).union(spark.createDataFrame([(None, BASE, "a", 0.5, 1, 1)], f"{SCHEMA}, slot int"))
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {r.id for r in groups if r.id == r.component_id} | {None}
+    assert corpus_pipeline.drop_near_copies(spark, docs.where("false"), "").count() == 0
+
+
+def test_sketches_never_rule_out_similar_sets(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for n in (1, 5, 40, 900):
+        left = rng.integers(0, 1 << 63, n).astype(np.uint64)
+        right = np.concatenate([left[: n - n // 20], rng.integers(0, 1 << 63, n // 25).astype(np.uint64)])
+        common = len(np.intersect1d(left, right))
+        assert common >= 0.9 * len(np.union1d(left, right))
+        rows.append((n, jaccard_join.parity_sketch(left).tolist(), len(right), jaccard_join.parity_sketch(right).tolist()))
+    table = spark.createDataFrame(rows, "n long, s array<long>, m long, t array<long>")
+    assert table.where(jaccard_join.may_link(*map(F.col, ("n", "s", "m", "t")), 90)).count() == len(rows)
