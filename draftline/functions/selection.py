@@ -1,8 +1,10 @@
-"""Row selection helpers: newest snapshot, counted version per key, bounded broadcasts."""
+"""Row selection helpers: newest snapshot and bounded broadcasts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Default row bound under which a dimension side is broadcast to every task.
@@ -22,30 +24,35 @@ def newest_snapshot(df: DataFrame, key: str = "snapshot_id") -> DataFrame:
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
 
-    The check counts at most ``max_rows + 1`` rows. Beyond the bound the join is
-    left to the planner (sort-merge with adaptive skew handling).
+    Beyond the bound the join is left to the planner (sort-merge with adaptive
+    skew handling).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return broadcast_if_small([df], max_rows)[0]
 
 
-def broadcast_if_small(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
-    """``bounded_broadcast`` for several frames, checked together in one Spark job."""
+def _row_counts(dfs: dict[int, DataFrame]) -> dict[int, int]:
+    """Rows of several frames, counted in one Spark job."""
     if not dfs:
-        return []
-    tagged = None
-    for i, df in enumerate(dfs):
-        part = df.limit(max_rows + 1).select(F.lit(i).alias("_side"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    counts = {r["_side"]: r["n"] for r in tagged.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, df in enumerate(dfs)]
+        return {}
+    counts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("side"), "n") for i, df in dfs.items()]
+    return {r["side"]: r["n"] for r in reduce(DataFrame.unionByName, counts).collect()}
+
+
+def broadcast_if_small(
+    dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS, sources: dict[int, DataFrame] | None = None
+) -> list[DataFrame]:
+    """``bounded_broadcast`` for several frames, checked together.
+
+    ``sources`` may name, by position, rows that are at least as many as the
+    frame's and cheaper to count. The frame itself is counted only when its
+    source exceeds the bound.
+    """
+    sources = sources or {}
+    counts = _row_counts({i: sources.get(i, df) for i, df in enumerate(dfs)})
+    counts |= _row_counts({i: dfs[i] for i in sources if counts[i] > max_rows})
+    return [F.broadcast(df) if counts[i] <= max_rows else df for i, df in enumerate(dfs)]
 
 
 def gameweek_keyed(df: DataFrame) -> DataFrame:
     """Broadcast a table with at most one row per gameweek (a season has 38)."""
     return F.broadcast(df)
-
-
-def version_order(*cols: str) -> Column:
-    """A struct of ``cols`` whose natural order ranks versions (later is greater)."""
-    return F.struct(*[F.col(c) for c in cols])

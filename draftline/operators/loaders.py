@@ -39,6 +39,9 @@ def counted_documents(
     with the choice; leave out the squad arrays when they are not needed, so the
     scan does not read them.
     """
+    if "picks" in payload:
+        # The other fields of a slot are not stored, so they are neither read nor shuffled.
+        pick_docs = pick_docs.withColumn("picks", F.arrays_zip("picks.element", "picks.position"))
     docs = pick_docs.repartition("league_id", "team_id")
     version = F.struct("batch", "fetched_at", "doc_id")
     aggs = [

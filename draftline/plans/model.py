@@ -33,6 +33,7 @@ class League:
         calendar: DataFrame,
         managers: DataFrame,
         team_weeks_source: DataFrame | None = None,
+        stats_source: DataFrame | None = None,
     ) -> None:
         self.picks = picks
         self.stats = stats
@@ -42,6 +43,8 @@ class League:
         self.managers = managers
         # Rows with (league_id, gw) whose count per key bounds the teams ranked together.
         self.team_weeks_source = team_weeks_source
+        # Rows that are at least as many as those of ``stats`` and need no work to count.
+        self.stats_source = stats_source
 
     @classmethod
     def from_landing(cls, landing: Landing, lo: int | None = None, hi: int | None = None) -> "League":
@@ -54,6 +57,7 @@ class League:
             calendar=loaders.deadlines(landing.deadline_feed(), tz),
             managers=loaders.managers(landing.league_teams()),
             team_weeks_source=landing.pick_docs().select("league_id", "gw"),
+            stats_source=landing.live_stats(),
         )
 
     @classmethod
@@ -87,7 +91,8 @@ class League:
     @cached_property
     def _dimensions(self) -> tuple[DataFrame, DataFrame]:
         """The crosswalk and the stats, marked for broadcast after one joint size check."""
-        pairs, stats = broadcast_if_small([self.pairs, self.stats])
+        sources = {} if self.stats_source is None else {1: self.stats_source}
+        pairs, stats = broadcast_if_small([self.pairs, self.stats], sources=sources)
         return pairs, stats
 
     @cached_property

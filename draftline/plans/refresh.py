@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from draftline import schemas
-from draftline.operators import audit, loaders, reports, validation
+from draftline.operators import audit, loaders, reports
+from draftline.plans.audit import set_aside_live_stats, set_aside_pick_docs
 from draftline.plans.loads import closed_range
 from draftline.plans.model import League
 from draftline.session import scratch_dir, session_time_zone
 from draftline.sources.landed import Landing
-from draftline.sources.store import Store
+from draftline.sources.store import Store, path_exists
 
 SEASON_GAMEWEEKS = 38
 
@@ -313,6 +314,11 @@ def catch_up_store(landing: Landing, store: Store) -> DataFrame:
     Each gameweek ends up as loaded by the last run whose window covered it, so
     the whole replay is one load: gameweek ``g`` keeps the rows fetched no later
     than that run's ``now``. Returns ``(table_name, gw, rows, loaded_at)``.
+
+    Each fact table is noted in the store's ``_catch_up`` folder once it is
+    whole, so a run after a stop goes on with the next one. The notes are
+    cleared at the end, and the run after that starts anew. No other job may
+    write to the store between a stop and the next run.
     """
     spark = landing.spark
     steps = refresh_steps(landing.deadline_feed(), landing.game_state())
@@ -320,14 +326,22 @@ def catch_up_store(landing: Landing, store: Store) -> DataFrame:
         F.col("start_gw").isNotNull() & F.col("load_hi").isNotNull() & (F.col("start_gw") <= F.col("load_hi"))
     ).select(F.explode(F.sequence("start_gw", "load_hi")).alias("gw"), "now")
     # One row per gameweek of the season: broadcast to the fact scans.
-    cutoffs = F.broadcast(covered.groupBy("gw").agg(F.max("now").alias("cutoff")))
+    last_runs = covered.groupBy("gw").agg(F.max("now").alias("cutoff")).collect()
+    cutoffs = F.broadcast(spark.createDataFrame(last_runs, "gw int, cutoff timestamp"))
     last_now = steps.agg(F.max("now")).first()[0]
 
-    docs = landing.pick_docs().join(cutoffs, "gw").where(F.col("fetched_at") <= F.col("cutoff")).drop("cutoff")
-    lines = landing.live_stats().join(cutoffs, "gw").where(F.col("fetched_at") <= F.col("cutoff")).drop("cutoff")
-    store.overwrite_facts("player_stats", loaders.player_stats(lines))
-    store.overwrite_facts("player_picks", loaders.player_picks(docs))
+    note = cutoffs.select(F.lit(landing.root).alias("landing"), "gw", "cutoff")
+    facts = {"player_stats": (landing.live_stats(), loaders.player_stats), "player_picks": (landing.pick_docs(), loaders.player_picks)}
+    for table, (feed, load) in facts.items():
+        noted = store.path(f"_catch_up/{table}")
+        done = set(spark.read.schema(note.schema).parquet(noted).collect()) if path_exists(spark, noted) else set()
+        if done and done == set(note.collect()):
+            continue
+        store.overwrite_facts(table, load(feed.join(cutoffs, "gw").where(F.col("fetched_at") <= F.col("cutoff")).drop("cutoff")))
+        note.write.mode("overwrite").parquet(noted)
     _write_snapshots(store, landing.as_of(last_now))
+    for table in facts:
+        note.where("false").write.mode("overwrite").parquet(store.path(f"_catch_up/{table}"))
 
     fact_counts = _union([store.row_counts("player_stats"), store.row_counts("player_picks")]).join(
         cutoffs.withColumnRenamed("cutoff", "loaded_at"), "gw"
@@ -526,12 +540,10 @@ def hourly_run(
     landing = Landing(spark, root)
     d = decide(landing, stored, now)
     seen = landing.as_of(d.now)
-    validation.pick_problem_report(seen.pick_docs(), seen.draft_players()).write.mode("overwrite").parquet(
-        st_.path("_quarantine/pick_docs")
-    )
-    validation.live_stat_problems(seen.live_stats(), seen.fantasy_players()).write.mode("overwrite").parquet(
-        st_.path("_quarantine/live_stats")
-    )
+    # Only what this run loads is checked: the window, or on a new store every gameweek up to its end.
+    loaded = F.col("gw").between(F.lit(1 if st_.is_empty() else d.start_gw), F.lit(d.load_hi))
+    set_aside_pick_docs(seen.pick_docs().where(loaded), seen.draft_players(), st_.path("_quarantine/pick_docs"))
+    set_aside_live_stats(seen.live_stats().where(loaded), seen.fantasy_players(), st_.path("_quarantine/live_stats"))
     refreshed = incremental_refresh(spark, root, stored, now, store=st_.root)
     published = publish_from_store(st_, out or f"{st_.root}/_reports")
     return refreshed.select(F.lit("refresh").alias("stage"), "table_name", "gw", "rows").unionByName(

@@ -56,39 +56,45 @@ def streaming_quarantine(spark: SparkSession, root: str, out: str | None = None,
 
     Each micro-batch writes its flagged and clean rows under its own batch
     number, replacing what a replay of that batch wrote before; the report is
-    the distinct flagged keys over all batches, so repeats change nothing.
+    the distinct flagged keys over all batches, so repeats change nothing. Below
+    ``out``, ``clean`` is a landing folder that every load job reads, ``faulty``
+    holds the other rows in the same layout, and ``flagged`` their faults.
     """
     base = out or scratch_dir(spark, "quarantine")
     ck = checkpoint or f"{base}/_checkpoint"
     landing = Landing(spark, root)
 
+    def split(feed: str, epoch_id: int, batch: DataFrame, problems: DataFrame, keys: list[str]) -> None:
+        found = f"{base}/flagged/{feed}/epoch={epoch_id}"
+        problems.write.mode("overwrite").parquet(found)
+        faulty = batch.sparkSession.read.schema(problems.schema).parquet(found)
+        faulty = faulty.select(*(F.col(c).alias(k) for c, k in zip(("doc_key", "player"), keys, strict=False))).distinct()
+        for part, how in (("clean", "left_anti"), ("faulty", "left_semi")):
+            batch.join(faulty, keys, how).write.mode("overwrite").parquet(f"{base}/{part}/{feed}.parquet/epoch={epoch_id}")
+
     def pick_batch(batch: DataFrame, epoch_id: int) -> None:
         problems = validation.pick_problem_report(batch, landing.draft_players())
-        problems.select(
+        problems = problems.select(
             F.lit("pick_docs").alias("source"),
             F.col("doc_id").alias("doc_key"),
             F.lit(None).cast("long").alias("player"),
             "gw",
             "batch",
             "problem",
-        ).write.mode("overwrite").parquet(f"{base}/flagged/pick_docs/epoch={epoch_id}")
-        batch.join(problems.select("doc_id").distinct(), "doc_id", "left_anti").write.mode("overwrite").parquet(
-            f"{base}/clean/pick_docs/epoch={epoch_id}"
         )
+        split("pick_docs", epoch_id, batch, problems, ["doc_id"])
 
     def stats_batch(batch: DataFrame, epoch_id: int) -> None:
         problems = validation.live_stat_problems(batch, landing.fantasy_players())
-        problems.select(
+        problems = problems.select(
             F.lit("live_stats").alias("source"),
             F.col("fetch_id").alias("doc_key"),
             F.col("id").alias("player"),
             "gw",
             "batch",
             "problem",
-        ).write.mode("overwrite").parquet(f"{base}/flagged/live_stats/epoch={epoch_id}")
-        batch.join(problems.select("fetch_id", "id").distinct(), ["fetch_id", "id"], "left_anti").write.mode(
-            "overwrite"
-        ).parquet(f"{base}/clean/live_stats/epoch={epoch_id}")
+        )
+        split("live_stats", epoch_id, batch, problems, ["fetch_id", "id"])
 
     for feed, fn in (("pick_docs", pick_batch), ("live_stats", stats_batch)):
         (

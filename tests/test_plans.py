@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from draftline.operators import standings as st
-from draftline.operators import validation
+from draftline.operators import loaders, validation
 from draftline.plans.model import League
 from draftline.sources.landed import Landing
 from draftline.sources.store import Store
@@ -47,6 +47,16 @@ def test_stats_scan_prunes_unread_columns(spark, data_dir):
     assert scans and all("explain" not in line for line in scans)
 
 
+def test_squad_scan_reads_only_the_stored_slot_fields(spark, data_dir):
+    usual = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = _plan(loaders.player_picks(Landing(spark, f"{data_dir}/sf0.001").pick_docs()))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", usual)
+    assert re.search(r"ReadSchema: .*picks:array<struct<element:\w+,position:\w+>>", plan), plan
+
+
 def test_gameweek_filter_prunes_store_partitions(spark, data_dir, scratch):
     store = f"{scratch}/store"
     loads.load_player_stats(spark, f"{data_dir}/sf0.001", store=store)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from draftline.operators import loaders, standings, validation
 from draftline.operators.crosswalk import crosswalk
 from draftline.operators.scoring import scored_picks
+from draftline.plans import loads
 from draftline.sources.landed import Landing
 from draftline.sources.store import Store
 from draftline.streaming import ingest
@@ -82,3 +83,8 @@ def test_streaming_quarantine_equals_batch_checks(spark, data_dir, scratch):
         F.lit("live_stats"), "fetch_id", "id", "gw", "batch", "problem"
     )
     assert _sorted(got) == sorted(_sorted(picks) + _sorted(stats))
+    clean, faulty = Landing(spark, f"{scratch}/q/clean"), Landing(spark, f"{scratch}/q/faulty")
+    assert validation.pick_problem_report(clean.pick_docs(), landing.draft_players()).isEmpty()
+    assert validation.live_stat_problems(clean.live_stats(), landing.fantasy_players()).isEmpty()
+    assert clean.pick_docs().count() + faulty.pick_docs().count() == landing.pick_docs().count()
+    assert not loads.load_player_picks(spark, clean.root).isEmpty()
