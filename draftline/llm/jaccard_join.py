@@ -20,7 +20,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
 from draftline.llm.components import component_ids
 from draftline.llm.labelled import read_table
-from draftline.llm.words import Memo, ascii_words, mixed, shingle_hashes
+from draftline.llm.words import Memo, ascii_words, in_chunks, mixed, shingle_hashes
 from draftline.session import checkpoint_root
 
 #: Hashes are counted in 2**20 classes. A class holds the same share of any corpus, so a shingle that many texts share
@@ -44,10 +44,9 @@ def shingle_classes(documents: DataFrame, size: int) -> np.ndarray:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         memo, total = Memo(xxh3_64_intdigest), np.zeros(1 << CLASS_BITS, np.int64)
-        for batch in batches:
-            for at in range(0, len(batch), 200):
-                sets = [shingle_set(text, size, memo) for text in batch["text"][at : at + 200]]
-                total += np.bincount(class_of(np.concatenate(sets)), minlength=len(total))
+        for batch in in_chunks(batches):
+            sets = [shingle_set(text, size, memo) for text in batch["text"]]
+            total += np.bincount(class_of(np.concatenate(sets)), minlength=len(total))
         yield pd.DataFrame({"block": np.arange(len(total) // CLASS_BLOCK), "texts": list(total.reshape(-1, CLASS_BLOCK))})
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
@@ -110,7 +109,7 @@ def signatures(documents: DataFrame, size: int, percent: int, classes: np.ndarra
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         memo = Memo(xxh3_64_intdigest)
-        for batch in batches:
+        for batch in in_chunks(batches):
             sets = [shingle_set(text, size, memo) for text in batch["text"]]
             yield pd.DataFrame(
                 {

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftline.llm.labelled import read_table
+from draftline.llm.words import in_chunks
 
 KINDS = ("email", "ip", "card", "phone")
 SPAN_TYPE = "array<struct<kind:string,start:long,end:long,base:boolean>>"
@@ -260,8 +261,9 @@ def redacted(text: Column, field: SkipChainField) -> Column:
     """The text with every span replaced by its kind in brackets; texts without personal data stay as they are."""
 
     @F.pandas_udf("string")
-    def replace(column: pd.Series) -> pd.Series:
-        return pd.Series([redact(t, all_spans(t, field)) for t in column], dtype=object)
+    def replace(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for column in in_chunks(columns):
+            yield pd.Series([redact(t, all_spans(t, field)) for t in column], dtype=object)
 
     return replace(text)
 

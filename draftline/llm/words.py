@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -24,6 +24,13 @@ class Memo(dict):
         return np.fromiter(map(self.__getitem__, words), dtype, len(words))
 
 
+def in_chunks(batches: Iterator, rows: int = 500) -> Iterator:
+    """The rows of the batches, few at a time, so that a worker holds the results of few texts at once."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch[at : at + rows]
+
+
 def ascii_words(text: str | None) -> list[bytes]:
     """Words between ASCII white space, with A-Z lower-cased and every other character kept."""
     return text.encode("utf-8", "replace").lower().split() if text else []

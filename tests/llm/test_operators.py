@@ -128,6 +128,14 @@ def test_personal_data_stays_consistent_in_a_document():
     assert personal_data.all_spans(None, field) == personal_data.all_spans("1" * 200_000, field) == []
 
 
+def test_contacts_give_way_to_their_kind_in_tables_of_many_rows(spark):
+    # The address is made up for the test.
+    texts = [None, "", "plain", "write to bob@site.example.com now"] * 400
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.text for r in corpus_pipeline.redact_personal_data(spark, docs, "").collect()}
+    assert got == {i: t and t.replace("bob@site.example.com", "[email]") for i, t in enumerate(texts)}
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a href=x>Home</a></nav><div class=ad>Buy it now</div>"
