@@ -16,7 +16,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftline.llm.components import component_ids
@@ -26,7 +26,7 @@ from draftline.session import checkpoint_root
 
 PARTS = 4
 PIECE_ROWS = 8192
-TILE = 1024
+TILE = 256
 #: Rotated components are rounded to this many steps a unit. Their squared distances are then whole numbers that single
 #: precision holds exactly, so every task sees the same distance for a pair.
 STEPS = 1024
@@ -57,9 +57,10 @@ def part_limits(size: int, cosine: float) -> list[tuple[slice, float]]:
     return [(slice(a, b), share**2) for a, b, share in zip(edges[:-1], edges[1:], shares, strict=True)]
 
 
-def strips(vector: np.ndarray, cosine: float) -> list[tuple[int, int]]:
-    """(part, strip) of a row of rotated steps: strips of the part's first component, as wide as its range."""
-    return [(k, int(vector[part.start] // math.sqrt(limit))) for k, (part, limit) in enumerate(part_limits(len(vector), cosine))]
+def strips(steps: np.ndarray, cosine: float) -> np.ndarray:
+    """The strip of every row of rotated steps in each part: strips of the part's first component, as wide as its range."""
+    limits = part_limits(steps.shape[1], cosine)
+    return np.stack([steps[:, part.start] // math.sqrt(limit) for part, limit in limits], 1).astype(np.int32)
 
 
 def linked_pairs(left: np.ndarray, right: np.ndarray, part: int, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -73,11 +74,12 @@ def linked_pairs(left: np.ndarray, right: np.ndarray, part: int, cosine: float)
         return (x**2).sum(-1) + (y**2).sum(-1) - 2 * (x * y).sum(-1) <= limit
 
     inside, limit = limits[part]
-    high = (b[:, inside] ** 2).sum(1)
+    x, y = a[:, inside], b[:, inside]
+    # With half the squared lengths as two more components, one product gives minus half the squared distance.
+    x = np.column_stack([x, (x**2).sum(1) / -2, np.ones(len(x), np.float32)])
+    y = np.column_stack([y, np.ones(len(y), np.float32), (y**2).sum(1) / -2]).T
     for at in range(0, len(a), TILE):
-        x = a[at : at + TILE, inside]
-        products = x @ b[:, inside].T
-        i, j = np.nonzero(products >= ((x**2).sum(1)[:, None] + high - np.float32(limit)) / 2)
+        i, j = np.divmod(np.flatnonzero(x[at : at + TILE] @ y >= np.float32(limit) / -2), len(b))
         for k in range(part):
             new = ~close(a[at + i], b[j], k)
             i, j = i[new], j[new]
@@ -116,23 +118,33 @@ def cosine_groups(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     same = rows.where("embedding is not null").groupBy("embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")).checkpoint()
     pieces = max(1, math.ceil(same.count() / 4 / PIECE_ROWS))
 
+    number = np.float32 if dict(same.dtypes)["embedding"] == "array<float>" else np.float64
+
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for first, copies, embedding in batch.itertuples(index=False):
-                piece = int(first) * 0x9E3779B1 % (1 << 32) * pieces >> 32
-                steps = rotated_steps(unit(np.asarray(embedding, float)[None]))[0]
-                for part, strip in strips(steps, cosine):
-                    home = (len(steps), part, strip)
-                    out += [(*home, min(piece, k), max(piece, k), True, piece, first, copies, embedding) for k in range(pieces)]
-                    out += [(*home[:2], strip + 1, k, -1 - piece, False, piece, first, copies, embedding) for k in range(pieces)]
-                    out += [(*home, piece, -1 - k, True, piece, first, copies, embedding) for k in range(pieces)]
-            yield pd.DataFrame(out, columns=["size", "part", "strip", "x", "y", "home", "piece", "first", "copies", "embedding"])
+            for size, rows in batch.groupby(batch["embedding"].map(len)):
+                vectors = np.stack(rows["embedding"]).astype(number)
+                yield pd.DataFrame(
+                    {
+                        "size": size,
+                        "first": rows["first"].to_numpy(),
+                        "copies": rows["copies"].to_numpy(),
+                        "piece": (rows["first"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B1) % (1 << 32) * np.uint64(pieces) >> np.uint64(32)).astype(np.int32),
+                        "vector": [v.tobytes() for v in vectors],
+                        "strips": list(strips(rotated_steps(unit(vectors.astype(float))), cosine)),
+                    }
+                )
+
+    def meetings(k: Column) -> Column:
+        """Where a row meets piece ``k``: of its own strip, of the next one as a visitor, and of the one before as a host."""
+        strip, piece = F.col("strip"), F.col("piece")
+        places = [(strip, F.least(piece, k), F.greatest(piece, k), True), (strip + 1, k, -1 - piece, False), (strip, piece, -1 - k, True)]
+        return F.array(*(F.struct(s.alias("strip"), x.alias("x"), y.alias("y"), F.lit(home).alias("home")) for s, x, y, home in places))
 
     def meet(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         _, part, _, x, y = key
         group = group.sort_values("first")
-        units = unit(np.stack(group["embedding"]).astype(float))
+        units = unit(np.frombuffer(b"".join(group["vector"]), number).reshape(len(group), -1).astype(float))
         ids, copies = group["first"].to_numpy(), group["copies"].to_numpy()
         side = group["home"].to_numpy() if y < 0 else group["piece"].to_numpy() == x
         left = np.flatnonzero(side)
@@ -147,8 +159,11 @@ def cosine_groups(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         root = forest(len(ids), pairs)
         return pd.DataFrame({"first": ids, "root": ids[root], "links": links})[links > 0]
 
-    schema = f"size int, part int, strip int, x int, y int, home boolean, piece int, first long, copies long, embedding {dict(same.dtypes)['embedding']}"
+    schema = "size int, first long, copies long, piece int, vector binary, strips array<int>"
     placed = same.select("first", "copies", "embedding").mapInPandas(place, schema)
+    placed = placed.select("size", "first", "copies", "piece", "vector", F.posexplode("strips").alias("part", "strip"))
+    meeting = F.explode(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), meetings)))
+    placed = placed.withColumn("at", meeting).select("size", "part", "at.*", "piece", "first", "copies", "vector")
     found = placed.groupBy("size", "part", "strip", "x", "y").applyInPandas(meet, "first long, root long, links long").checkpoint()
     groups = component_ids(found.select("first", "root"))
     counts = found.groupBy("first").agg(F.sum("links").alias("links"))
