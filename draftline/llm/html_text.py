@@ -43,6 +43,25 @@ LABELLED_PAGES = (
     ((7, 0, 1, 1), (1, 0, 1, 1), (5, 0, 2, 0)),
     ((25, 0, 0, 1), (31, 0, 0, 1), (3, 0, 0, 1), (22, 1, 0, 1)),
     ((6, 0, 0, 1), (14, 0, 0, 1)),
+    # Encyclopedias and reference lists: much of the text is linked, and headings are short.
+    ((2, 2, 2, 0), (2, 0, 1, 1), (60, 14, 1, 1), (2, 0, 1, 1), (45, 20, 1, 1), (30, 17, 1, 1), (1, 0, 1, 1), (12, 8, 1, 1), (9, 7, 1, 1), (14, 13, 1, 1), (4, 4, 1, 0)),
+    ((1, 1, 0, 0), (2, 2, 0, 0), (2, 0, 0, 1), (80, 20, 0, 1), (2, 0, 0, 1), (50, 25, 0, 1), (1, 0, 0, 1), (2, 0, 0, 1), (40, 28, 0, 1), (2, 0, 0, 1), (16, 11, 0, 1), (13, 9, 0, 1), (2, 2, 0, 0)),
+    ((1, 0, 0, 1), (35, 12, 0, 1), (1, 0, 0, 1), (1, 0, 0, 1), (2, 0, 0, 1), (28, 0, 0, 1), (2, 0, 0, 1)),
+    ((5, 5, 1, 0), (2, 0, 1, 1), (1, 0, 1, 1), (40, 9, 1, 1), (6, 6, 1, 0), (3, 0, 1, 1), (4, 4, 1, 0), (2, 0, 1, 1), (5, 5, 1, 0), (1, 0, 1, 1)),
+    ((4, 4, 1, 0), (9, 7, 1, 1), (3, 3, 1, 0), (1, 0, 1, 1), (2, 2, 1, 0), (2, 1, 1, 1), (1, 1, 1, 0), (20, 13, 1, 1), (3, 3, 1, 0), (50, 30, 1, 1), (2, 2, 1, 0)),
+    ((6, 6, 1, 0), (2, 0, 1, 1), (2, 2, 1, 0), (4, 3, 1, 1), (9, 9, 1, 0), (5, 3, 1, 1), (1, 1, 1, 0), (3, 2, 1, 1), (2, 2, 1, 0), (1, 0, 1, 1), (3, 3, 1, 0)),
+    ((6, 6, 0, 0), (16, 11, 0, 1), (5, 5, 0, 0), (40, 25, 0, 1), (3, 3, 0, 0), (9, 7, 0, 1), (2, 2, 0, 0), (11, 4, 0, 1), (1, 1, 0, 0), (8, 0, 0, 1), (3, 3, 0, 0)),
+    ((3, 3, 0, 0), (6, 0, 0, 1), (2, 0, 0, 1), (30, 4, 0, 1), (2, 2, 0, 0), (12, 1, 0, 1)),
+    ((5, 5, 0, 0), (5, 0, 0, 1), (1, 0, 0, 1), (9, 0, 0, 1), (4, 4, 0, 0), (9, 3, 0, 1)),
+    ((3, 0, 0, 1),),
+    ((7, 1, 0, 1),),
+    ((2, 0, 0, 1), (9, 0, 0, 1), (4, 0, 0, 1)),
+    ((1, 0, 0, 1), (5, 0, 0, 1), (8, 3, 0, 1)),
+    ((6, 2, 0, 1), (12, 0, 0, 1), (1, 0, 0, 1)),
+    ((2, 0, 0, 1), (3, 1, 0, 1), (6, 3, 0, 1)),
+    ((4, 4, 0, 0), (2, 0, 0, 1), (2, 0, 0, 1), (40, 0, 0, 1), (3, 3, 0, 0), (30, 0, 0, 1)),
+    ((2, 2, 0, 0), (1, 0, 0, 1), (2, 0, 0, 1), (24, 11, 0, 1), (7, 7, 0, 0), (12, 5, 0, 1), (6, 6, 0, 0), (18, 0, 0, 1), (5, 5, 0, 0)),
+    ((3, 3, 0, 0), (1, 0, 0, 0), (2, 2, 0, 0), (2, 0, 0, 0), (3, 3, 0, 0), (1, 0, 0, 1), (25, 9, 0, 1), (5, 5, 0, 0), (1, 0, 0, 0)),
 )
 
 
@@ -119,7 +138,7 @@ class Split:
     high: Split | bool
 
 
-def grow(rows: np.ndarray, truth: np.ndarray, depth: int = 5) -> Split | bool:
+def grow(rows: np.ndarray, truth: np.ndarray, depth: int = 8) -> Split | bool:
     """A decision tree that lowers the Gini impurity most with each split; equal splits go to the first trait."""
     if depth == 0 or truth.all() or not truth.any():
         return bool(truth.mean() >= 0.5)

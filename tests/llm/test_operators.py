@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -147,6 +148,18 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html_text.extract(None, tree) == html_text.extract("", tree) == ""
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_main_text_keeps_linked_paragraphs_and_short_headings(element):
+    def words(name, plain, linked):
+        return " ".join([f"{name}{i}" for i in range(plain)] + [f"<a href=x>{name}link{i}</a>" for i in range(linked)])
+
+    parts = ["Ada Lovelace", words("a", 40, 12), "Early life", words("b", 20, 20), "Works", "Notes", words("c", 9, 21), "References", words("d", 4, 8), words("e", 3, 7)]
+    body = "".join(f"<h2>{part}</h2>" if part.count(" ") < 2 else f"<p>{part}</p>" for part in parts)
+    page = f"<body><ul><li><a href=x>Home</a><li><a href=x>All news</a></ul><{element}>{body}</{element}><p><a href=x>Terms</a></p></body>"
+    want = " ".join(re.sub("<[^>]*>", "", part) for part in parts)
+    assert html_text.extract(page, html_text.train_tree()) == want
+
+
 def test_licenses(spark):
     notices = [None, "", "Some code. Released under the MIT License. More.", "this work is licensed under the gnu general public license version 3", "licensed drivers only"]
     table = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
