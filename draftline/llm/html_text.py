@@ -8,6 +8,7 @@ The tree is grown from the labelled table below, which describes the blocks of a
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -30,6 +31,24 @@ AROUND_NAMES = re.compile(
 )
 AROUND_ROLES = frozenset(("navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alertdialog", "menu", "menubar", "form"))
 SPACE = re.compile(r"\s+")
+CELLS = ("td", "th", "caption", "table", "template")
+# Elements whose end tag may be left out: the elements that a start tag ends, and those that shield what is around them.
+ENDED_BY = {
+    "p": (("p",), ("button", "object", *CELLS)),
+    "li": (("li",), ("ul", "ol", "menu", *CELLS)),
+    "dt": (("dt", "dd"), ("dl", *CELLS)),
+    "dd": (("dt", "dd"), ("dl", *CELLS)),
+    "option": (("option",), ("select", "datalist")),
+    "optgroup": (("option", "optgroup"), ("select", "datalist")),
+    "td": (("td", "th"), ("table", "template")),
+    "th": (("td", "th"), ("table", "template")),
+    "tr": (("caption", "tr", "td", "th"), ("table", "template")),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (("caption", "thead", "tbody", "tfoot", "tr", "td", "th"), ("table", "template"))),
+}
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main "
+    "menu nav ol p pre search section summary table ul".split()
+)
 
 # Blocks of typical pages in page order: words, of these in links, place (0 outside any telling element, 1 in the
 # article, 2 in a menu, advert, notice, footer or the like), and whether the block belongs to the article.
@@ -68,12 +87,15 @@ LABELLED_PAGES = (
 class Blocks(HTMLParser):
     """Text blocks of a page with their words, linked words and place.
 
-    Unclosed elements are closed by the end of the element around them, and a page that breaks off keeps the text so far.
+    Unclosed elements are closed by the next sibling where HTML allows to leave out their end tag, and by the end of the
+    element around them. A page that breaks off keeps the text so far.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = []
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)
+        self.block_depths: list[int] = []
         self.unseen = self.links = 0
         self.parts: list[str] = []
         self.linked: list[str] = []
@@ -86,9 +108,30 @@ class Blocks(HTMLParser):
             self.blocks.append((text, text.count(" ") + 1, len("".join(self.linked).split()), place))
         self.parts, self.linked = [], []
 
+    def depth(self, *tags: str) -> int:
+        """Where the innermost open element of these tags stands, or -1."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths[tag]), default=-1)
+
+    def close_from(self, depth: int) -> None:
+        while len(self.open) > depth:
+            tag = self.open.pop()[0]
+            self.depths[tag].pop()
+            if tag not in INLINE:
+                self.block_depths.pop()
+            self.unseen -= tag in UNSEEN
+            self.links -= tag == "a"
+
+    def end_siblings(self, tag: str) -> None:
+        """Close the elements that the start of ``tag`` ends."""
+        for ending in ("p", tag) if tag in ENDS_PARAGRAPH else (tag,):
+            ended, shields = ENDED_BY.get(ending, ((), ()))
+            shield = self.depth(*shields)
+            self.close_from(min((depth for depth in map(self.depth, ended) if depth > shield), default=len(self.open)))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
+        self.end_siblings(tag)
         if tag in VOID:
             return
         before = self.open[-1][1] if self.open else 0
@@ -97,6 +140,9 @@ class Blocks(HTMLParser):
         around = tag in AROUND_TAGS or (named.get("role") or "").lower() in AROUND_ROLES or (tag not in ("html", "body") and AROUND_NAMES.search(names))
         header = tag == "header" and before != 1
         place = 2 if before == 2 or around or header else 1 if tag in ARTICLE_TAGS else before
+        self.depths[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.block_depths.append(len(self.open))
         self.open.append((tag, place))
         self.unseen += tag in UNSEEN
         self.links += tag == "a"
@@ -104,15 +150,9 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        depth = next((k for k in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1) if self.open[k][0] == tag), None)
-        if depth is None:
-            return
-        if tag in INLINE and any(name not in INLINE for name, _ in self.open[depth:]):
-            return
-        for name, _ in self.open[depth:]:
-            self.unseen -= name in UNSEEN
-            self.links -= name == "a"
-        del self.open[depth:]
+        depth = self.depth(tag)
+        if depth > self.depth(*ENDED_BY.get(tag, ((), ()))[1]) and not (tag in INLINE and self.block_depths and self.block_depths[-1] > depth):
+            self.close_from(depth)
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:

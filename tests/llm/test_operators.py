@@ -160,6 +160,21 @@ def test_main_text_keeps_linked_paragraphs_and_short_headings(element):
     assert html_text.extract(page, html_text.train_tree()) == want
 
 
+def test_main_text_goes_on_after_many_elements_without_end_tags():
+    tree = html_text.train_tree()
+    article = "<p>The text goes on after the list<p>and has a second part"
+    countries = "<option>Country" * 1000
+    assert html_text.extract(f"<select>{countries}</select>{article}", tree) == "The text goes on after the list and has a second part"
+    menu = "<li><a href=x>Entry</a>" * 1000
+    assert html_text.extract(f"<nav><ul>{menu}</ul></nav>{article}", tree) == "The text goes on after the list and has a second part"
+    assert html_text.extract(f"<p class=share>Share this page{article}", tree) == "The text goes on after the list and has a second part"
+    table = "<table><tr><td class=ad>Buy this<td>The first cell<tr><td>The second <table><tr><td>inner</table> cell</table>"
+    assert html_text.extract(table, tree) == "The first cell The second inner cell"
+    deep = html_text.Blocks()
+    deep.feed("<div>" * 100_000 + "text" + "</b></div>" * 100_000)
+    assert not deep.open
+
+
 def test_licenses(spark):
     notices = [None, "", "Some code. Released under the MIT License. More.", "this work is licensed under the gnu general public license version 3", "licensed drivers only"]
     table = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
