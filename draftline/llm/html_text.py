@@ -22,14 +22,16 @@ from draftline.llm.labelled import read_table
 UNSEEN = frozenset(("script", "style", "noscript", "template", "title", "svg", "iframe", "object", "select", "option", "button", "textarea"))
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-AROUND_TAGS = frozenset(("nav", "footer", "aside", "form", "dialog", "menu"))
+AROUND_TAGS = frozenset(("nav", "footer", "aside", "dialog", "menu"))
 ARTICLE_TAGS = frozenset(("article", "main"))
 AROUND_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|login|masthead|menu|modal|nav\w*|newsletter|notice|"
     r"pager|pagination|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-AROUND_ROLES = frozenset(("navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alertdialog", "menu", "menubar", "form"))
+AROUND_ROLES = frozenset(("navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alertdialog", "menu", "menubar"))
+# An article of this name is one entry of a discussion.
+COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comment|reply)(?:$|[\s_-])", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 CELLS = ("td", "th", "caption", "table", "template")
 # Elements whose end tag may be left out: the elements that a start tag ends, and those that shield what is around them.
@@ -89,25 +91,37 @@ class Blocks(HTMLParser):
 
     Unclosed elements are closed by the next sibling where HTML allows to leave out their end tag, and by the end of the
     element around them. A page that breaks off keeps the text so far.
+
+    Forms and elements with a telling name are surroundings unless an article stands in them: then they are wrappers of
+    the page. Articles in menus, asides and footers are teasers, and articles in other articles are comments.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int]] = []
+        self.open: list[tuple[str, int, int]] = []
+        # Of every form and named element: the one around it (-1 for none), and whether an article stands in it.
+        self.wrappers: list[list[int]] = []
         self.depths: defaultdict[str, list[int]] = defaultdict(list)
         self.block_depths: list[int] = []
         self.unseen = self.links = 0
         self.parts: list[str] = []
         self.linked: list[str] = []
-        self.blocks: list[tuple[str, int, int, int]] = []
+        self.found: list[tuple[str, int, int, int, int]] = []
+
+    @property
+    def blocks(self) -> list[tuple[str, int, int, int]]:
+        return [(*block, 2 if wrapper >= 0 and not self.wrappers[wrapper][1] else place) for *block, place, wrapper in self.found]
 
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            place = self.open[-1][1] if self.open else 0
-            self.blocks.append((text, text.count(" ") + 1, len("".join(self.linked).split()), place))
+            self.found.append((text, text.count(" ") + 1, len("".join(self.linked).split()), *self.place()))
         self.parts, self.linked = [], []
 
+    def place(self) -> tuple[int, int]:
+        """Place of the innermost open element, and the innermost form or named element since the last article began."""
+        return self.open[-1][1:] if self.open else (0, -1)
+
     def depth(self, *tags: str) -> int:
         """Where the innermost open element of these tags stands, or -1."""
         return max((self.depths[tag][-1] for tag in tags if self.depths[tag]), default=-1)
@@ -134,16 +148,24 @@ class Blocks(HTMLParser):
         self.end_siblings(tag)
         if tag in VOID:
             return
-        before = self.open[-1][1] if self.open else 0
+        place, wrapper = self.place()
         named = dict(attrs)
         names = f"{named.get('class') or ''} {named.get('id') or ''}"
-        around = tag in AROUND_TAGS or (named.get("role") or "").lower() in AROUND_ROLES or (tag not in ("html", "body") and AROUND_NAMES.search(names))
-        header = tag == "header" and before != 1
-        place = 2 if before == 2 or around or header else 1 if tag in ARTICLE_TAGS else before
+        role = (named.get("role") or "").lower()
+        if tag == "main" or (tag == "article" and place != 2 and not self.depths["article"] and not COMMENT_NAMES.search(names)):
+            while wrapper >= 0 and not self.wrappers[wrapper][1]:
+                self.wrappers[wrapper][1] = True
+                wrapper = self.wrappers[wrapper][0]
+            place, wrapper = 1, -1
+        elif tag in AROUND_TAGS or role in AROUND_ROLES or (tag == "header" and place != 1):
+            place = 2
+        elif tag == "form" or role == "form" or (tag not in ("html", "body") and AROUND_NAMES.search(names)):
+            self.wrappers.append([wrapper, False])
+            wrapper = len(self.wrappers) - 1
         self.depths[tag].append(len(self.open))
         if tag not in INLINE:
             self.block_depths.append(len(self.open))
-        self.open.append((tag, place))
+        self.open.append((tag, place, wrapper))
         self.unseen += tag in UNSEEN
         self.links += tag == "a"
 
@@ -218,10 +240,11 @@ def extract(html: str | None, tree: Split | bool) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    if not parser.blocks:
+    blocks = parser.blocks
+    if not blocks:
         return ""
-    kept = decide(tree, traits([block[1:] for block in parser.blocks]))
-    return " ".join(block[0] for block, keep in zip(parser.blocks, kept, strict=True) if keep)
+    kept = decide(tree, traits([block[1:] for block in blocks]))
+    return " ".join(block[0] for block, keep in zip(blocks, kept, strict=True) if keep)
 
 
 def main_text(html: Column) -> Column:

@@ -175,6 +175,17 @@ def test_main_text_goes_on_after_many_elements_without_end_tags():
     assert not deep.open
 
 
+def test_main_text_of_articles_in_named_wrappers():
+    tree = html_text.train_tree()
+    text = "The text of the page stands here"
+    around = "<div class=sidebar>Buy this now</div><div id=comments><article class=comment-body>I liked it</article></div>"
+    for wrapper in ("<div class='content has-sidebar'>", "<form>", "<div id=widget><div class=share>"):
+        for element in ("<article>", "<main>", "<article class='post ads'>", "<main><div class=nav-wrap><article>"):
+            assert html_text.extract(f"{wrapper}<h1>Title</h1>{element}<p>{text}</p></article></div></main>{around}", tree) == f"Title {text}"
+    assert html_text.extract(f"<article><p>{text}</p><section class=comments><article>I liked it</article></section></article>", tree) == text
+    assert html_text.extract(f"<article><p>{text}</p></article><aside><article>Read this too</article></aside>", tree) == text
+
+
 def test_licenses(spark):
     notices = [None, "", "Some code. Released under the MIT License. More.", "this work is licensed under the gnu general public license version 3", "licensed drivers only"]
     table = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
