@@ -4,7 +4,7 @@ Overlapping windows of words are compared with templates by MinHash: a window an
 one of several hash functions are a candidate, and the share of the template's five-word shingles that the window holds
 decides. A window is at most half as long again as its template, so a notice with at least 80 % of the shingles has a
 Jaccard similarity of at least 0.47 with its window, and 24 single-row bands miss it with a probability below one in a
-million. Only windows around telling words are hashed: a template's telling words are its longest ones, enough of them
+million. A template of fewer than five words is one shingle of its whole length. Only windows around telling words are hashed: a template's telling words are its longest ones, enough of them
 that a text without any holds less than 80 % of the shingles. So the choice of windows loses nothing.
 """
 
@@ -20,6 +20,31 @@ from draftline.llm.labelled import read_table
 SHINGLE = 5
 BANDS = 24
 
+# Licenses by the names that notices give them: SPDX identifier, family, wordings.
+NAMED = (
+    ("MIT", "MIT", "under the MIT License"),
+    ("Apache-2.0", "Apache", "under the Apache License 2.0", "under the Apache 2.0 License"),
+    ("BSD", "BSD", "under the BSD License"),
+    ("BSD-2-Clause", "BSD", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD", "BSD 3-Clause License"),
+    ("ISC", "ISC", "under the ISC License"),
+    ("Unlicense", "Unlicense", "under the Unlicense"),
+    ("MPL-2.0", "MPL", "Mozilla Public License 2.0", "Mozilla Public License, version 2.0"),
+    ("EPL-1.0", "EPL", "Eclipse Public License 1.0", "Eclipse Public License, version 1.0"),
+    ("EPL-2.0", "EPL", "Eclipse Public License 2.0", "Eclipse Public License, version 2.0"),
+    ("LGPL-2.1", "GPL", "GNU Lesser General Public License, version 2.1", "under the LGPL 2.1"),
+    ("LGPL-3.0", "GPL", "GNU Lesser General Public License, version 3", "under the LGPL 3.0"),
+    ("AGPL-3.0", "GPL", "GNU Affero General Public License, version 3", "under the AGPL 3.0"),
+    ("CC0-1.0", "CC0", "under CC0", "CC0 1.0"),
+    ("CC-BY-ND-4.0", "CC", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "CC", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "CC", "Licensed under CC BY-NC-ND 4.0."),
+)
+SPDX = (
+    "MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Unlicense", "MPL-2.0", "EPL-1.0", "EPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0",
+    "AGPL-3.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-ND-4.0", "CC-BY-NC-4.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-ND-4.0",
+)
+
 # License notices: SPDX identifier, family, wording. Of one family only the wordings that fit best are reported.
 TEMPLATES = (
     ("MIT", "MIT", "Released under the MIT License."),
@@ -46,6 +71,16 @@ TEMPLATES = (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ),
     ("MPL-2.0", "MPL", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("All rights reserved", "reserved", "All rights reserved."),
+    ("LGPL", "GPL header", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
+    ("AGPL", "GPL header", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"),
+    ("ISC", "ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("CC0-1.0", "CC0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("EPL-2.0", "EPL", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-1.0", "EPL", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"),
+    ("Unlicense", "Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((name, family, wording) for name, family, *wordings in NAMED for wording in wordings),
+    *((name, "SPDX", f"SPDX-License-Identifier: {name}") for name in SPDX),
 )
 
 
@@ -54,20 +89,22 @@ def template_words(text: str) -> list[str]:
 
 
 def telling_words(words: list[str], containment: float) -> list[str]:
-    """The longest words of a template, until more of its shingles hold one than a notice may lack."""
-    runs = [set(words[i : i + SHINGLE]) for i in range(len(words) - SHINGLE + 1)]
+    """The longest words of a template, until more of its shingles hold one than a notice may lack; everyday words come last."""
+    size = min(SHINGLE, len(words))
+    runs = [set(words[i : i + size]) for i in range(len(words) - size + 1)]
     chosen: list[str] = []
-    for word in sorted(set(words), key=lambda w: (-len(w), w)):
+    for word in sorted(set(words), key=lambda w: (w in ("under", "general"), -len(w), w)):
         if sum(any(w in run for w in chosen) for run in runs) > (1 - containment) * len(runs) + 1e-9:
             break
         chosen.append(word)
     return chosen
 
 
-def shingles(words: Column) -> Column:
-    """Distinct hashes of the runs of five words; none for fewer words."""
-    starts = F.when(F.size(words) >= SHINGLE, F.sequence(F.lit(1), F.size(words) - (SHINGLE - 1)))
-    return F.array_distinct(F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.xxhash64(F.slice(words, i, SHINGLE))))
+def shingles(words: Column, size: int | Column = SHINGLE) -> Column:
+    """Distinct hashes of the runs of ``size`` words; none for fewer words."""
+    size = F.lit(size) if isinstance(size, int) else size
+    starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1))
+    return F.array_distinct(F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.xxhash64(F.slice(words, i, size))))
 
 
 def min_hashes(hashes: Column) -> Column:
@@ -81,7 +118,8 @@ def min_hashes(hashes: Column) -> Column:
 
 def windows_around(words: Column, length: int, telling: list[str]) -> Column:
     """Windows for templates of ``length`` words that hold a telling word, as structs of length, place and hashes."""
-    step = max(1, (length - SHINGLE + 1) // 2)
+    size = min(SHINGLE, length)
+    step = max(1, (length - size + 1) // 2)
     width = length + step - 1
     spots = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i).isin(telling))
 
@@ -91,7 +129,7 @@ def windows_around(words: Column, length: int, telling: list[str]) -> Column:
     places = F.array_distinct(F.flatten(F.transform(spots, holding)))
     return F.transform(
         places,
-        lambda place: F.struct(F.lit(length).alias("length"), (place * step).alias("start"), shingles(F.slice(words, place * step + 1, width)).alias("held")),
+        lambda place: F.struct(F.lit(length).alias("length"), (place * step).alias("start"), shingles(F.slice(words, place * step + 1, width), size).alias("held")),
     )
 
 
@@ -108,7 +146,7 @@ def license_notices(documents: DataFrame, containment: float = 0.8) -> DataFrame
         by_length.setdefault(len(words), set()).update(telling_words(words, containment))
     templates = (
         spark.createDataFrame(known, "license string, family string, words array<string>")
-        .select("license", "family", F.size("words").alias("length"), shingles(F.col("words")).alias("wanted"))
+        .select("license", "family", F.size("words").alias("length"), shingles(F.col("words"), F.least(F.lit(SHINGLE), F.size("words"))).alias("wanted"))
         .select("license", "family", "length", "wanted", F.explode(min_hashes(F.col("wanted"))).alias("hash"))
     )
     text = F.lower("text")
@@ -117,7 +155,7 @@ def license_notices(documents: DataFrame, containment: float = 0.8) -> DataFrame
     for word in telling[1:]:
         some = some | text.contains(word)
     words = F.filter(F.split(text, "[^a-z0-9]+"), lambda w: w != "")
-    likely = documents.where(some).select("doc_id", words.alias("words")).where(F.size("words") >= SHINGLE)
+    likely = documents.where(some).select("doc_id", words.alias("words"))
     around = F.concat(*[windows_around(F.col("words"), length, sorted(telling)) for length, telling in sorted(by_length.items())])
     windows = likely.select("doc_id", F.explode(around).alias("window")).select("doc_id", "window.*").where(F.size("held") > 0)
     hashed = windows.select("doc_id", "length", "held", F.explode(min_hashes(F.col("held"))).alias("hash"))

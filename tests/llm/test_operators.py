@@ -192,6 +192,24 @@ def test_licenses(spark):
     assert {(r.doc_id, r.license) for r in license_scan.license_notices(table).collect()} == {(2, "MIT"), (3, "GPL-3.0")}
 
 
+def test_short_and_common_license_notices(spark):
+    notices = {
+        "All rights reserved.": "All rights reserved",
+        "Free text. SPDX-License-Identifier: ISC": "ISC",
+        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published": "LGPL",
+        "It is available under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Published under the Eclipse Public License 2.0": "EPL-2.0",
+        "Dedicated to all under CC0": "CC0-1.0",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+    }
+    table = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in license_scan.license_notices(table).collect()}
+    assert found == set(enumerate(notices.values()))
+
+
 def test_classifiers_on_held_out_documents(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
     for job, label, least in ((toxicity.document_toxicity, "toxic", 0.95), (quality.document_quality, "quality", 0.95)):
