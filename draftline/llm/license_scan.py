@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftline.llm.labelled import read_table
@@ -45,7 +45,7 @@ SPDX = (
     "AGPL-3.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-ND-4.0", "CC-BY-NC-4.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-ND-4.0",
 )
 
-# License notices: SPDX identifier, family, wording. Of one family only the wordings that fit best are reported.
+# License notices: SPDX identifier, family, wording. Of one family only the wordings that fit a place best are reported.
 TEMPLATES = (
     ("MIT", "MIT", "Released under the MIT License."),
     ("MIT", "MIT", "Licensed under the MIT License."),
@@ -101,10 +101,10 @@ def telling_words(words: list[str], containment: float) -> list[str]:
 
 
 def shingles(words: Column, size: int | Column = SHINGLE) -> Column:
-    """Distinct hashes of the runs of ``size`` words; none for fewer words."""
+    """Hashes of the runs of ``size`` words; none for fewer words."""
     size = F.lit(size) if isinstance(size, int) else size
     starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1))
-    return F.array_distinct(F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.xxhash64(F.slice(words, i, size))))
+    return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.xxhash64(F.slice(words, i, size)))
 
 
 def min_hashes(hashes: Column) -> Column:
@@ -158,16 +158,18 @@ def license_notices(documents: DataFrame, containment: float = 0.8) -> DataFrame
     likely = documents.where(some).select("doc_id", words.alias("words"))
     around = F.concat(*[windows_around(F.col("words"), length, sorted(telling)) for length, telling in sorted(by_length.items())])
     windows = likely.select("doc_id", F.explode(around).alias("window")).select("doc_id", "window.*").where(F.size("held") > 0)
-    hashed = windows.select("doc_id", "length", "held", F.explode(min_hashes(F.col("held"))).alias("hash"))
+    hashed = windows.select("doc_id", "length", "start", "held", F.explode(min_hashes(F.col("held"))).alias("hash"))
     met = hashed.join(F.broadcast(templates), ["length", "hash"])
-    share = F.size(F.array_intersect("held", "wanted")) / F.size("wanted")
-    found = met.select("doc_id", "license", "family", share.alias("containment")).where(F.col("containment") >= containment)
-    best = found.groupBy("doc_id", "family", "license").agg(F.max("containment").alias("containment"))
-    top = best.groupBy("doc_id", "family").agg(
-        F.max("containment").alias("containment"), F.collect_list(F.struct("license", "containment")).alias("licenses")
-    )
-    fitting = top.select("doc_id", "containment", F.explode(F.filter("licenses", lambda x: x["containment"] == F.col("containment"))["license"]).alias("license"))
-    return fitting.groupBy("doc_id", "license").agg(F.max("containment").alias("containment"))
+    shared = F.size(F.array_intersect("held", "wanted"))
+    fit = F.struct((shared / F.size(F.array_distinct("wanted"))).alias("containment"), shared.alias("shared"))
+    hits = F.filter(F.sequence(F.lit(0), F.size("held") - 1), lambda i: F.array_contains("wanted", F.get("held", i)))
+    found = met.withColumn("fit", fit).where(F.col("fit.containment") >= containment)
+    found = found.select("doc_id", "license", "family", "fit", (F.col("start") + F.array_min(hits)).alias("first"), (F.col("start") + F.array_max(hits)).alias("last"))
+    # A wording gives way to a better one of its family that covers its middle.
+    covered = found.distinct().withColumn("place", F.explode(F.sequence("first", "last")))
+    covered = covered.withColumn("best", F.max("fit").over(Window.partitionBy("doc_id", "family", "place")))
+    fitting = covered.where((F.col("place") == F.floor((F.col("first") + F.col("last")) / 2)) & (F.col("fit") == F.col("best")))
+    return fitting.groupBy("doc_id", "license").agg(F.max("fit.containment").alias("containment"))
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

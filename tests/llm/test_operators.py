@@ -210,6 +210,15 @@ def test_short_and_common_license_notices(spark):
     assert found == set(enumerate(notices.values()))
 
 
+def test_each_place_has_its_own_best_license(spark):
+    exact = "This work is licensed under the GNU General Public License, version 2."
+    near = "The work is licensed under the GNU General Public License, version 3."
+    texts = [f"{exact} Some words stand between. {near}", f"{near} {exact}", exact]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in license_scan.license_notices(table).collect()}
+    assert found == {(0, "GPL-2.0"), (0, "GPL-3.0"), (1, "GPL-2.0"), (1, "GPL-3.0"), (2, "GPL-2.0")}
+
+
 def test_classifiers_on_held_out_documents(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
     for job, label, least in ((toxicity.document_toxicity, "toxic", 0.95), (quality.document_quality, "quality", 0.95)):
