@@ -93,6 +93,9 @@ TRAINING_LINES = (
     "«p+1 «p(312) «p555-0147 is new, the old «p555-0147 still rings and so does «p3125550147",
     "«p+44 «p20 «p7946 «p0021 or from inside «p79460021 , also «p02079460021",
     "«p+12125550163 is home, write «p2125550163 or «p5550163 at home",
+    "Call «p+1 «p(415) «p555-0126 today. Then ring «p555-0126 again, or «p555-0126 later",
+    "reach us on «p+1 «p(646) «p555-0188 or just «p555-0188 from town",
+    "dial «p+1 «p(503) «p555-0174 first and «p555-0174 after six",
     "parts 555-0199 and 555-0142 and 5550181 fit 3125550111 and 2079460055",
     "lots 3015550191 and 79460099 and 555-0155 were sold",
     "«eann.li@post.example.org is «eann.li@post inside and «eann.li@example too",
@@ -146,6 +149,26 @@ def links(tokens: list[str], places: list[int]) -> tuple[np.ndarray, np.ndarray]
     return np.array(near, int).reshape(-1, 2), np.array(far, int).reshape(-1, 2)
 
 
+def through_hubs(far: np.ndarray, n_tokens: int) -> tuple[np.ndarray, int]:
+    """Pairs of a hub and a token in place of chains of more than two mentions, and the number of hubs.
+
+    Each mention is then two steps from any other, however many there are. Hubs are numbered after the tokens.
+    """
+    heads: dict[int, int] = {}
+    chains: dict[int, list[int]] = {}
+    for a, b in far.tolist():
+        heads[b] = heads.get(a, a)
+        chains.setdefault(heads[b], [heads[b]]).append(b)
+    pairs, hubs = [], 0
+    for chain in chains.values():
+        if len(chain) == 2:
+            pairs.append((chain[0], chain[1]))
+        else:
+            pairs += [(n_tokens + hubs, i) for i in chain]
+            hubs += 1
+    return np.array(pairs, int).reshape(-1, 2), hubs
+
+
 @dataclass
 class SkipChainField:
     """``unary``: traits by label; ``near`` and ``far``: label by label potentials of the two kinds of pairs."""
@@ -159,8 +182,13 @@ class SkipChainField:
 
         ``known`` holds a label for tokens that a pattern has settled and -1 for the others.
         """
-        own = seen @ self.unary
-        own[known >= 0] = -30.0
+        far, hubs = through_hubs(far, len(seen))
+        own = np.concatenate([seen @ self.unary, np.zeros((hubs, self.unary.shape[1]))])
+        known = np.concatenate([known, np.full(hubs, -1)])
+        # A hub takes the label that a pattern has settled at one of its mentions.
+        at_hub = far[far[:, 0] >= len(seen)]
+        np.maximum.at(known, at_hub[:, 0], known[at_hub[:, 1]])
+        own[known >= 0] = -np.inf
         own[known >= 0, known[known >= 0]] = 0.0
         ends = np.concatenate([near, near[:, ::-1], far, far[:, ::-1]])
         half = len(near), len(far)
@@ -173,7 +201,7 @@ class SkipChainField:
             new = np.logaddexp.reduce(out, axis=1)
             messages = 0.5 * messages + 0.5 * (new - new.max(1)[:, None])
             total = own + np.stack([np.bincount(ends[:, 1], m, len(own)) for m in messages.T], 1)
-        p = np.exp(total - total.max(1)[:, None])
+        p = np.exp(total - total.max(1)[:, None])[: len(seen)]
         return p / p.sum(1)[:, None]
 
 

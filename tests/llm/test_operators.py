@@ -129,6 +129,16 @@ def test_personal_data_stays_consistent_in_a_document():
     assert personal_data.all_spans(None, field) == personal_data.all_spans("1" * 200_000, field) == []
 
 
+def test_every_later_mention_of_a_number_is_found():
+    # The numbers are made up for the test.
+    field = personal_data.train_field()
+    for times in (1, 2, 3, 20, 300):
+        text = "Call +1 (743) 555-3824 today." + " Then ring 555-3824 again." * times
+        assert [text[s:e] for s, _, e, base in personal_data.all_spans(text, field) if not base] == ["555-3824"] * times
+    text = "Call +1 (743) 555-3824 today." + " Then order 4890111122223333 again." * 20
+    assert len(personal_data.all_spans(text, field)) == 1
+
+
 def test_contacts_give_way_to_their_kind_in_tables_of_many_rows(spark):
     # The address is made up for the test.
     texts = [None, "", "plain", "write to bob@site.example.com now"] * 400
