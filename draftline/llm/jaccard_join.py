@@ -82,8 +82,10 @@ def index_keys(shingles: np.ndarray, classes: np.ndarray, usual: float, percent:
     hot = shingles[order[: prefix + 1]][frequent[: prefix + 1]]
     first, second = np.triu_indices(len(hot), 1)
     pairs = mixed(hot[first] * np.uint64(3) + hot[second])
-    # A text just above the bound meets both kinds of neighbours, so it has both kinds of keys.
-    return np.concatenate([singles if n > PAIRED_SIZE else singles[~frequent[:prefix]], pairs])
+    # A text just above the bound meets both kinds of neighbours, so it has both kinds of keys. So does one that may be
+    # similar to a set with single keys only, for which one shingle in common is enough.
+    both = n > PAIRED_SIZE or n * percent * percent <= 100 * 100
+    return np.concatenate([singles if both else singles[~frequent[:prefix]], pairs])
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:

@@ -62,6 +62,17 @@ def test_jaccard_groups_equal_brute_force(documents, size, percent):
     assert jaccard_join.jaccard_groups(documents.withColumnRenamed("doc_id", "id").where("false")).count() == 0
 
 
+def test_small_sets_of_frequent_shingles_share_a_key():
+    sets = [np.arange(1, n + 1, dtype=np.uint64) << np.uint64(44) for n in (1, 2, 3, 4, 5, 6)]
+    classes = np.zeros(1 << jaccard_join.CLASS_BITS, np.int64)
+    classes[1:7] = 1000
+    for percent in (30, 50, 67, 80):
+        keys = [set(jaccard_join.index_keys(s, classes, 0.01, percent).tolist()) for s in sets]
+        for a, small in enumerate(sets):
+            for b in range(a, len(sets)):
+                assert 100 * len(small) < percent * len(sets[b]) or keys[a] & keys[b]
+
+
 def test_embedding_groups_equal_brute_force_in_many_pieces(spark, monkeypatch):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(12, 16))
