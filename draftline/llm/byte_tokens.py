@@ -2,7 +2,7 @@
 
 A text is split into words with the spaces before them, and each different word is merged once in a task. The ranks of
 a word's neighbouring pairs are the leaves of a segment tree whose nodes hold the smallest leaf below them, so its root
-is the leftmost of the best merges. A merge changes three leaves, each in logarithmic time, which keeps words of
+is the leftmost of the best merges. A merge changes at most three leaves, each in logarithmic time, which keeps words of
 millions of characters (a long run of signs, or a text without spaces) affordable. Texts never leave the task that
 reads them.
 
@@ -15,9 +15,11 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 from itertools import chain
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -31,8 +33,10 @@ from draftline.llm.words import Memo
 
 #: The words of byte-level vocabularies.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Texts whose ids a worker holds at once.
-CHUNK_ROWS = 500
+#: Children of a node of the segment tree.
+SPAN = 16
+#: Words whose ids a task remembers.
+KNOWN_WORDS = 600_000
 
 
 @dataclass
@@ -81,46 +85,47 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 def word_ids(word: str, vocabulary: Vocabulary) -> list[int]:
     """Tokens of one word: its bytes, after merging the leftmost pair of the lowest rank for as long as there is one."""
     ids = [vocabulary.bytes[b] for b in word.encode("utf-8", "replace")]
-    n, size, ranks = len(ids), vocabulary.size, vocabulary.ranks
+    n, size, never = len(ids), vocabulary.size, len(vocabulary.merged)
     if n < 2:
         return ids
-    # Leaf i stands for the pair that starts at i, as rank * n + i; never is greater than all of them.
-    never, leaves = len(ranks) * n, 1 << (n - 2).bit_length()
-    tree = [never] * (2 * leaves)
-    for i in range(n - 1):
-        rank = ranks.get(ids[i] * size + ids[i + 1])
-        if rank is not None:
-            tree[leaves + i] = rank * n + i
-    for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def put(i: int, value: int) -> None:
-        node = leaves + i
-        tree[node] = value
-        while node > 1:
-            other = tree[node ^ 1]
-            node >>= 1
-            value = value if value < other else other
-            if tree[node] == value:
-                break
-            tree[node] = value
-
-    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    while tree[1] < never:
-        rank, i = divmod(tree[1], n)
+    rank_of, merged, end = vocabulary.ranks.get, vocabulary.merged, never * n
+    # Leaf i stands for the pair that starts at i, as rank * n + i. Those without a merge are at least ``end``.
+    leaves = [rank_of(a * size + b, never) * n + i for i, (a, b) in enumerate(zip(ids, ids[1:], strict=False))]
+    above = [smallest_below(leaves)]
+    while len(above[-1]) > 1:
+        above.append(smallest_below(above[-1]))
+    root, after, before = above[-1], list(range(1, n + 1)), list(range(-1, n - 1))
+    while root[0] < end:
+        rank, i = divmod(root[0], n)
         gone = after[i]
-        ids[i], ids[gone], after[i] = vocabulary.merged[rank], -1, after[gone]
-        if gone < n - 1:
-            put(gone, never)
-        if after[i] < n:
-            before[after[i]] = i
-        for left, right in ((i, after[i]), (before[i], i)):
-            if left >= 0 and left < n - 1:
-                rank = ranks.get(ids[left] * size + ids[right]) if right < n else None
-                put(left, never if rank is None else rank * n + left)
+        left, right = before[i], after[gone]
+        token = ids[i] = merged[rank]
+        ids[gone], after[i], leaves[i] = -1, right, end
+        if right < n:
+            before[right], leaves[gone] = i, end
+            leaves[i] = rank_of(token * size + ids[right], never) * n + i
+        if left >= 0:
+            leaves[left] = rank_of(ids[left] * size + token, never) * n + left
+        if above[0] is root:
+            root[0] = min(leaves)
+        else:
+            update(leaves, above, {i, gone, max(left, 0)})
     return [token for token in ids if token >= 0]
 
 
+def update(nodes: list[int], above: list[list[int]], changed: set[int]) -> None:
+    """Carry changed nodes up to the root."""
+    for parents in above:
+        changed = {at // SPAN for at in changed if at < len(nodes)}
+        for at in changed:
+            parents[at] = min(nodes[SPAN * at : SPAN * (at + 1)])
+        nodes = parents
+
+
+def smallest_below(nodes: list[int]) -> list[int]:
+    return [min(nodes[at : at + SPAN]) for at in range(0, len(nodes), SPAN)]
+
+
 class Words:
     """Splits a text into its words and special tokens."""
 
@@ -147,52 +152,64 @@ class Words:
         return words + self.plain(text[at:] if at else text)
 
 
-def encoder(spark: SparkSession, vocabulary: Vocabulary):
-    """A function from a text column to its token ids. A null or empty text has none."""
-    shared = spark.sparkContext.broadcast(vocabulary)
+class Codec:
+    """Encodes and decodes the texts of one task."""
 
-    @F.pandas_udf("array<int>")
-    def encode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = shared.value
-        words = Words(known.special)
+    def __init__(self, vocabulary: Vocabulary):
+        self.written, special = vocabulary.written, vocabulary.special
+        self.numerals = list(map(str, range(vocabulary.size)))
+        self.words = Words(special)
         # Every place with a special token is split off, so no other word looks like one.
-        ids = Memo(lambda word: (known.special[word],) if word in known.special else tuple(word_ids(word, known)))
-        for column in columns:
-            for at in range(0, len(column), CHUNK_ROWS):
-                found = [chain.from_iterable(map(ids.__getitem__, words.of(text))) for text in column[at : at + CHUNK_ROWS]]
-                yield pd.Series([np.fromiter(some, np.int32) for some in found], dtype=object)
+        self.ids = Memo(lambda word: (special[word],) if word in special else tuple(word_ids(word, vocabulary)), KNOWN_WORDS)
 
-    return encode
+    def encode(self, text: str | None) -> list[int]:
+        """Token ids; a null or empty text has none."""
+        return list(chain.from_iterable(map(self.ids.__getitem__, self.words.of(text))))
 
+    def decode(self, ids: Iterable[int] | None) -> str:
+        """The text that ids write; null or no ids give an empty text."""
+        return b"".join(map(self.written.__getitem__, () if ids is None else ids)).decode("utf-8", "replace")
 
-def decoder(spark: SparkSession, vocabulary: Vocabulary):
-    """A function from a column of token ids to the text they write; null or no ids give an empty text."""
-    shared = spark.sparkContext.broadcast(vocabulary.written)
 
-    @F.pandas_udf("string")
-    def decode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        written = shared.value
+def text_function(spark: SparkSession, vocabulary: Vocabulary, returns: str, apply: Callable[[Codec, Any], Any]):
+    """``apply`` as a column function, with one codec for all texts of a task."""
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    @F.pandas_udf(returns)
+    def applied(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        codec = Codec(shared.value)
         for column in columns:
-            texts = [b"" if ids is None else b"".join(map(written.__getitem__, ids)) for ids in column]
-            yield pd.Series([text.decode("utf-8", "replace") for text in texts], dtype=object)
+            yield pd.Series([apply(codec, value) for value in column], dtype=object)
 
-    return decode
+    return applied
 
 
 def encoded_documents(documents: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
     """doc_id and token ids of every row of ``documents``; rows that repeat an id stay apart."""
-    encode = encoder(documents.sparkSession, vocabulary or load_vocabulary())
+    encode = text_function(documents.sparkSession, vocabulary or load_vocabulary(), "array<int>", lambda codec, text: np.array(codec.encode(text), np.int32))
     return documents.select("doc_id", encode("text").alias("ids"))
 
 
+def decoded_documents(encoded: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
+    """doc_id and text of every row of ids."""
+    decode = text_function(encoded.sparkSession, vocabulary or load_vocabulary(), "string", Codec.decode)
+    return encoded.select("doc_id", decode("ids").alias("text"))
+
+
+def round_trip(codec: Codec, text: str | None) -> str:
+    """Number of tokens, digest of the ids joined by commas, and digest of the text that they decode to."""
+    ids = codec.encode(text)
+    listed, decoded = ",".join(map(codec.numerals.__getitem__, ids)), codec.decode(ids)
+    return f"{len(ids)} {sha256(listed.encode()).hexdigest()} {sha256(decoded.encode()).hexdigest()}"
+
+
 def document_tokens(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
-    vocabulary = load_vocabulary(path)
-    encoded = encoded_documents(read_table(spark, root, "documents"), vocabulary)
-    decoded = encoded.withColumn("decoded", decoder(spark, vocabulary)("ids"))
-    return decoded.select(
+    check = text_function(spark, load_vocabulary(path), "string", round_trip)
+    found = F.split("found", " ")
+    return read_table(spark, root, "documents").select("doc_id", check("text").alias("found")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        found[0].cast("long").alias("n_tokens"),
+        found[1].alias("ids_sha256"),
+        found[2].alias("decoded_sha256"),
     )

@@ -24,9 +24,9 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
     library = Tokenizer.from_file(FILE)
     rows = [(i, text, "clash") for i, text in enumerate(TEXTS)]
     table = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(3)
-    encoded = byte_tokens.encoded_documents(table)
-    decode = byte_tokens.decoder(spark, byte_tokens.load_vocabulary())
-    got = {r.doc_id: (list(r.ids), r.decoded) for r in encoded.withColumn("decoded", decode("ids")).collect()}
+    encoded = byte_tokens.encoded_documents(table).cache()
+    ids = {r.doc_id: list(r.ids) for r in encoded.collect()}
+    got = {r.doc_id: (ids[r.doc_id], r.text) for r in byte_tokens.decoded_documents(encoded).collect()}
     want = {i: library.encode(text or "", add_special_tokens=False).ids for i, text in enumerate(TEXTS)}
     assert got == {i: (ids, library.decode(ids, skip_special_tokens=False)) for i, ids in want.items()}
     assert byte_tokens.encoded_documents(table.where(F.lit(False))).count() == 0
