@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftline.functions.columns import normalise_name
@@ -73,3 +73,31 @@ def near_misses(draft_info: DataFrame, fantasy_info: DataFrame, pairs: DataFrame
         F.col("f_web_name").alias("fantasy_web_name"),
         differs.alias("differs"),
     )
+
+
+def season_links(draft_players: DataFrame, fantasy_players: DataFrame) -> DataFrame:
+    """Link the players of the two lists over all their snapshots: draft_id, status, candidates, fantasy_id.
+
+    Two ids are candidates for each other when any row of the one equals any row of the other in its normalised names,
+    position and club. A player is linked when it has one candidate that has no other; a club move that reaches one
+    list later than the other therefore parts nobody.
+    """
+
+    def known_as(players: DataFrame, id_name: str) -> DataFrame:
+        seen = players.select(F.col("id").alias(id_name), *MATCH_FIELDS).distinct()
+        return seen.select(id_name, *[normalise_name(F.col(c)).alias(c) if c in NAME_FIELDS else F.col(c) for c in MATCH_FIELDS]).distinct()
+
+    draft, fantasy = known_as(draft_players, "draft_id"), known_as(fantasy_players, "fantasy_id")
+    same = reduce(lambda a, b: a & b, [draft[c].eqNullSafe(fantasy[c]) for c in MATCH_FIELDS])
+    pairs = draft.join(fantasy, same).select("draft_id", "fantasy_id").distinct()
+    rivals = pairs.withColumn("_rivals", F.count("*").over(Window.partitionBy("fantasy_id")))
+    found = rivals.groupBy("draft_id").agg(
+        F.count("*").alias("candidates"), F.max("_rivals").alias("_rivals"), F.min("fantasy_id").alias("_only")
+    )
+    linked = (F.col("candidates") == 1) & (F.col("_rivals") == 1)
+    return draft_players.select(F.col("id").alias("draft_id")).distinct().join(found, "draft_id", "left").select(
+        "draft_id",
+        F.when(F.col("candidates").isNull(), "none").when(linked, "linked").otherwise("ambiguous").alias("status"),
+        F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"),
+        F.when(linked, F.col("_only")).alias("fantasy_id"),
+    )

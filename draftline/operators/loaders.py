@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from draftline.functions.columns import month_name, parse_decimal_text, parse_instant
 from draftline.functions.selection import newest_snapshot
@@ -102,8 +103,8 @@ def player_picks(pick_docs: DataFrame, lo: int | None = None, hi: int | None = N
     return document_slots(counted_documents(_gw_range(pick_docs, lo, hi)))
 
 
-def stats_lines(live_stats: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
-    """Live-score lines of the highest batch of each gameweek, one per (id, gw).
+def stats_lines(live_stats: DataFrame, lo: int | None = None, hi: int | None = None, payload: str = "stats") -> DataFrame:
+    """Live-score lines of the highest batch of each gameweek, one per (id, gw), with the column ``payload``.
 
     The highest batch per gameweek is a one-row-per-gameweek aggregate, so it is
     broadcast. Repeated landings of a line collapse; should one batch hold a
@@ -113,7 +114,7 @@ def stats_lines(live_stats: DataFrame, lo: int | None = None, hi: int | None = N
     top_batch = lines.groupBy("gw").agg(F.max("batch").alias("batch"))
     counted = lines.join(F.broadcast(top_batch), ["gw", "batch"], "left_semi")
     return counted.groupBy("id", "gw").agg(
-        F.max_by(F.col("stats"), F.struct("fetched_at", "fetch_id")).alias("stats")
+        F.max_by(F.col(payload), F.struct("fetched_at", "fetch_id")).alias(payload)
     )
 
 
@@ -134,6 +135,24 @@ def player_stats(live_stats: DataFrame, lo: int | None = None, hi: int | None =
     return flatten_stats(stats_lines(live_stats, lo, hi))
 
 
+def every_stat(lines: DataFrame) -> DataFrame:
+    """Counted score lines with each number, flag or text of ``stats`` as a double column, whatever the fields are.
+
+    Flags become 1 or 0. Text that is no number is null, and fields of other kinds are left out.
+    """
+    columns = []
+    for field in lines.schema["stats"].dataType.fields:
+        value = F.col("stats").getField(field.name)
+        if isinstance(field.dataType, T.StringType):
+            value = parse_decimal_text(value)
+        elif isinstance(field.dataType, T.BooleanType):
+            value = value.cast("int")
+        elif not isinstance(field.dataType, T.NumericType):
+            continue
+        columns.append(value.cast("double").alias(f"stats_{field.name}"))
+    return lines.select("id", "gw", *columns)
+
+
 def draft_player_info(draft_players: DataFrame) -> DataFrame:
     """The newest draft player list, names exactly as landed."""
     return newest_snapshot(draft_players).select(

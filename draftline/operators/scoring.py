@@ -66,6 +66,29 @@ def scored_picks(
     )
 
 
+def squad_scores(
+    picks: DataFrame, pairs: DataFrame, stats: DataFrame, calendar: DataFrame, checked: bool = False
+) -> DataFrame:
+    """Every squad slot with ``scores``, its number of scored rows, and their ``points`` (0 without any)."""
+    if not checked:
+        pairs, stats = broadcast_if_small([pairs, stats])
+    players = pairs.select(F.col("draft_id").alias("element"), "fantasy_id")
+    totals = stats.select(F.col("id").alias("fantasy_id"), "gw", F.coalesce("stats_total_points", F.lit(0)).alias("_points"))
+    known = gameweek_keyed(calendar.select(F.col("id").alias("gw"), F.lit(True).alias("_dated")))
+    counts = F.col("_points").isNotNull() & F.col("_dated").isNotNull()
+    return (
+        picks.select("league_id", "team_id", "gw", "element", "played")
+        .join(players, "element", "left")
+        .join(totals, ["fantasy_id", "gw"], "left")
+        .join(known, "gw", "left")
+        .groupBy("league_id", "team_id", "gw", "element", "played")
+        .agg(
+            F.count_if(counts).alias("scores"),
+            F.coalesce(F.sum(F.when(counts, F.col("_points"))), F.lit(0)).cast("long").alias("points"),
+        )
+    )
+
+
 def player_gameweeks(stats: DataFrame, pairs: DataFrame, calendar: DataFrame, checked: bool = False) -> DataFrame:
     """Every stats row with a calendar row, named where the crosswalk knows the player."""
     if not checked:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from draftline.functions.selection import broadcast_if_small, gameweek_keyed
 from draftline.operators.ranking import ordinal_rank
 
 TEAM = ["league_id", "team_id"]
@@ -91,7 +92,7 @@ def league_week_bound(pick_docs: DataFrame) -> int:
     return int(top or 0)
 
 
-def standings(scored: DataFrame, group_bound: int | None = None) -> DataFrame:
+def standings(scored: DataFrame, group_bound: int | None = None, earlier: DataFrame | None = None) -> DataFrame:
     """Per team and gameweek: points, season and month running totals, ranks and top scorer.
 
     ``overall_rank`` orders a league's teams in a gameweek by season points,
@@ -100,6 +101,8 @@ def standings(scored: DataFrame, group_bound: int | None = None) -> DataFrame:
     month-to-date total over the team's weeks of that month. ``group_bound``
     is a proven upper bound on the teams of a league in one gameweek (see
     ``league_week_bound``); without it the rank groups are counted first.
+    ``earlier`` has the ``overall_points`` that teams had before the weeks in
+    ``scored``, which must then start with a month.
     """
     season = Window.partitionBy(*TEAM).orderBy("gw").rowsBetween(*RUNNING)
     month_running = Window.partitionBy(*TEAM, "month").orderBy("gw").rowsBetween(*RUNNING)
@@ -110,6 +113,11 @@ def standings(scored: DataFrame, group_bound: int | None = None) -> DataFrame:
         .withColumn("cum_pts_month", F.sum("points").over(month_running).cast("long"))
         .withColumn("eom_pts", F.max("cum_pts_month").over(month_whole))
     )
+    if earlier is not None:
+        before = earlier.select(*TEAM, F.col("overall_points").alias("_before"))
+        totals = totals.join(before, TEAM, "left").withColumn(
+            "overall_points", F.col("overall_points") + F.coalesce("_before", F.lit(0))
+        )
     ranked = ordinal_rank(
         totals,
         ["league_id", "gw"],
@@ -181,3 +189,40 @@ def squad_points_breakdown(scored: DataFrame, picks: DataFrame) -> DataFrame:
         F.coalesce("subs_in", F.lit(0)).cast("long").alias("subs_in"),
         F.coalesce("subs_out", F.lit(0)).cast("long").alias("subs_out"),
     )
+
+
+def corrected_table(squad_scores: DataFrame, links: DataFrame, stats: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Season totals and places as reported, and as they are when every starter counts once.
+
+    ``links`` gives each element its only fantasy id. Elements without one are counted in ``unlinked``.
+    """
+    links, stats = broadcast_if_small([links.select(F.col("draft_id").alias("element"), "fantasy_id"), stats])
+    totals = stats.select(F.col("id").alias("fantasy_id"), "gw", F.col("stats_total_points").alias("_total"))
+    dated = gameweek_keyed(calendar.select(F.col("id").alias("gw"), F.lit(True).alias("_dated")))
+    starters = squad_scores.join(links, "element", "left").join(totals, ["fantasy_id", "gw"], "left").join(dated, "gw", "left")
+    counts = F.col("played") & F.col("_dated").isNotNull()
+    teams = starters.groupBy(*TEAM).agg(
+        F.coalesce(F.sum(F.when(F.col("played"), F.col("points"))), F.lit(0)).alias("reported_points"),
+        F.coalesce(F.sum(F.when(counts, F.col("_total"))), F.lit(0)).cast("long").alias("corrected_points"),
+        F.count_if(counts & F.col("fantasy_id").isNull()).alias("unlinked"),
+    )
+    for name in ("reported", "corrected"):
+        teams = ordinal_rank(teams, ["league_id"], [F.col(f"{name}_points").desc(), F.col("team_id")], f"{name}_pos")
+    return teams
+
+
+def points_by_action(scored: DataFrame, explained: DataFrame) -> DataFrame:
+    """Each team's points by the action that the live scores explain them with; the rest has a null action.
+
+    ``explained`` has the counted ``explain`` list of every player and gameweek.
+    """
+    given = F.filter(F.flatten(F.filter(F.transform("explain", lambda fixture: fixture["stats"]), F.isnotnull)), lambda entry: entry.isNotNull())
+    entries = F.transform(given, lambda entry: F.struct(entry["identifier"].alias("action"), entry["points"].cast("long").alias("points")))
+    known = F.filter(entries, lambda entry: entry["action"].isNotNull() & entry["points"].isNotNull())
+    (lists,) = broadcast_if_small([explained.select(F.col("id").alias("fantasy_id"), "gw", known.alias("_known"))])
+    starters = scored.where("played").select(*TEAM, "gw", "fantasy_id", "points").join(lists, ["fantasy_id", "gw"], "left")
+    starters = starters.withColumn("_known", F.coalesce("_known", F.array().cast("array<struct<action:string,points:bigint>>")))
+    unexplained = F.aggregate("_known", F.col("points"), lambda left, entry: left - entry["points"])
+    rest = F.struct(F.lit(None).cast("string").alias("action"), unexplained.alias("points"))
+    parts = starters.select(*TEAM, F.inline(F.array_append("_known", rest)))
+    return parts.groupBy(*TEAM, "action").agg(F.sum("points").alias("points"))

@@ -81,6 +81,22 @@ def load_player_stats(
     return _replace(st, landing, "player_stats", loaders.player_stats(lines, lo, hi), lo, hi)
 
 
+def all_stat_fields(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every stat of the score feed, also undeclared ones, as one row per player, gameweek and stat.
+
+    The store's ``every_stat`` table holds them side by side, with the columns that the feed has at the time.
+    """
+    st = _store(spark, store)
+    every = loaders.every_stat(loaders.stats_lines(Landing(spark, root).live_stats_as_landed()))
+    every.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("gw").parquet(st.path("every_stat"))
+    stored = spark.read.schema(every.schema).parquet(st.path("every_stat"))
+    stats = [name for name in every.columns if name not in ("id", "gw")]
+    if not stats:
+        return stored.select("id", "gw", F.lit("").alias("stat"), F.lit(0.0).alias("value")).where("false")
+    escaped = [F.col(f"`{name}`") for name in stats]
+    return stored.unpivot(["id", "gw"], escaped, "stat", "value")
+
+
 def load_draft_players(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     st = _store(spark, store)
     st.write_snapshot("draft_player_info", loaders.draft_player_info(Landing(spark, root).draft_players()))

@@ -100,6 +100,11 @@ class League:
         pairs, stats = self._dimensions
         return scoring.scored_picks(self.picks, pairs, stats, self.calendar, checked=True)
 
+    @cached_property
+    def squad_scores(self) -> DataFrame:
+        pairs, stats = self._dimensions
+        return scoring.squad_scores(self.picks, pairs, stats, self.calendar, checked=True)
+
     @cached_property
     def gameweeks(self) -> DataFrame:
         return scoring.player_gameweeks(self.stats, self.pairs, self.calendar)

@@ -508,6 +508,219 @@ FROM cur c FULL JOIN prev p ON p.gw = c.gw AND p.batch = c.batch AND p.id = c.id
 WHERE p.id IS NULL OR c.id IS NULL OR p.points IS DISTINCT FROM c.points
 """
 
+ALL_STAT_FIELDS_SQL = _q(
+    STATS,
+    """
+SELECT id, gw, stat, value FROM (
+  SELECT id, gw, CAST(stats_total_points AS DOUBLE) AS stats_total_points, CAST(stats_minutes AS DOUBLE) AS stats_minutes,
+         CAST(stats_goals_scored AS DOUBLE) AS stats_goals_scored, CAST(stats_assists AS DOUBLE) AS stats_assists,
+         CAST(stats_clean_sheets AS DOUBLE) AS stats_clean_sheets, CAST(stats_bonus AS DOUBLE) AS stats_bonus,
+         stats_rating, CAST(stats_featured AS DOUBLE) AS stats_featured
+  FROM stats) UNPIVOT INCLUDE NULLS (value FOR stat IN (COLUMNS('stats_.*')))
+""",
+)
+
+SQUAD_POINTS = SCORED + """,
+slot_points AS (
+  SELECT p.league_id, p.team_id, p.gw, p.element, p.played, count(s.element) AS scores,
+         CAST(coalesce(sum(s.points), 0) AS BIGINT) AS points
+  FROM picks p LEFT JOIN scored s USING (league_id, team_id, gw, element)
+  GROUP BY ALL
+)"""
+
+# The best eleven of every formation: a goalkeeper, d defenders, f forwards and midfielders for the rest.
+BENCH_REGRET_SQL = _q(
+    SQUAD_POINTS,
+    """,
+placed AS (
+  SELECT s.*, d.element_type, row_number() OVER (PARTITION BY league_id, team_id, gw, element_type ORDER BY points DESC) AS place
+  FROM slot_points s LEFT JOIN draft_info d ON d.id = s.element
+),
+formations AS (
+  SELECT d, f, 10 - d - f AS m FROM range(3, 11) AS a(d), range(1, 9) AS b(f) WHERE d + f <= 10
+),
+tried AS (
+  SELECT league_id, team_id, gw, d, f, sum(points) AS total
+  FROM placed, formations
+  WHERE (element_type = 1 AND place <= 1) OR (element_type = 2 AND place <= d)
+     OR (element_type = 3 AND place <= m) OR (element_type = 4 AND place <= f)
+  GROUP BY ALL HAVING count(*) = 11
+),
+weeks AS (
+  SELECT league_id, team_id, gw, CAST(coalesce(sum(points) FILTER (played), 0) AS BIGINT) AS starter_points
+  FROM slot_points GROUP BY ALL HAVING sum(scores) > 0
+),
+best AS (SELECT league_id, team_id, gw, CAST(max(total) AS BIGINT) AS best_points FROM tried GROUP BY ALL)
+SELECT league_id, team_id, gw, starter_points, best_points, best_points - starter_points AS points_left
+FROM weeks LEFT JOIN best USING (league_id, team_id, gw)
+""",
+)
+
+# A week opens a spell when the team's previous gameweek lacks the player.
+SQUAD_SPELLS_SQL = _q(
+    SQUAD_POINTS,
+    """,
+team_weeks AS (
+  SELECT *, lag(gw) OVER (PARTITION BY league_id, team_id ORDER BY gw) AS prev_gw,
+         min(gw) OVER (PARTITION BY league_id, team_id) AS first_week, max(gw) OVER (PARTITION BY league_id, team_id) AS last_week
+  FROM (SELECT DISTINCT league_id, team_id, gw FROM picks)
+),
+marked AS (
+  SELECT s.*, w.first_week, w.last_week,
+         lag(s.gw) OVER (PARTITION BY league_id, team_id, element ORDER BY gw) IS DISTINCT FROM w.prev_gw OR w.prev_gw IS NULL AS opens
+  FROM slot_points s JOIN team_weeks w USING (league_id, team_id, gw)
+),
+numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY league_id, team_id, element ORDER BY gw) AS spell FROM marked),
+spells AS (
+  SELECT league_id, team_id, element, min(gw) AS first_gw, max(gw) AS last_gw, count(*) AS weeks,
+         count(*) FILTER (played) AS started, min(gw) = min(first_week) AS opening, max(gw) = max(last_week) AS "current",
+         CAST(sum(points) AS BIGINT) AS points, CAST(coalesce(sum(points) FILTER (played), 0) AS BIGINT) AS starter_points
+  FROM numbered GROUP BY league_id, team_id, element, spell
+)
+SELECT league_id, team_id, element, first_gw, last_gw, d.web_name AS player, weeks, started, opening, "current", points, starter_points
+FROM spells LEFT JOIN draft_info d ON d.id = element
+""",
+)
+
+FREE_AGENTS_SQL = _q(
+    SCORED,
+    """,
+totals AS (
+  SELECT x.draft_id AS element, CAST(sum(coalesce(s.stats_total_points, 0)) AS BIGINT) AS points
+  FROM stats s JOIN calendar c ON c.id = s.gw JOIN crosswalk x ON x.fantasy_id = s.id GROUP BY x.draft_id
+),
+held AS (
+  SELECT DISTINCT league_id, element FROM picks JOIN (SELECT league_id, max(gw) AS gw FROM picks GROUP BY league_id) USING (league_id, gw)
+),
+candidates AS (
+  SELECT l.league_id, d.id AS element, d.web_name AS player, d.element_type, coalesce(t.points, 0) AS points,
+         row_number() OVER (PARTITION BY l.league_id ORDER BY coalesce(t.points, 0) DESC, d.draft_rank ASC NULLS LAST, d.id) AS pos
+  FROM (SELECT DISTINCT league_id FROM picks) l CROSS JOIN draft_info d LEFT JOIN totals t ON t.element = d.id
+  WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.league_id = l.league_id AND h.element = d.id)
+)
+SELECT league_id, CAST(pos AS INTEGER) AS pos, element, player, element_type, points FROM candidates WHERE pos <= 10
+""",
+)
+
+MATCHES = SCORED + """,
+latest_matches AS (
+  SELECT DISTINCT match_id, league_id, gw, team_id, opponent_id FROM fixtures f
+  WHERE batch = (SELECT max(batch) FROM fixtures g WHERE g.match_id = f.match_id)
+    AND team_id <> opponent_id AND gw IN (SELECT id FROM calendar WHERE finished)
+),
+sides AS (
+  SELECT match_id, league_id, gw, team_id, opponent_id FROM latest_matches
+  UNION ALL SELECT match_id, league_id, gw, opponent_id, team_id FROM latest_matches
+),
+week_points AS (SELECT league_id, team_id, gw, CAST(sum(points) AS BIGINT) AS points FROM scored WHERE played GROUP BY ALL),
+results AS MATERIALIZED (
+  SELECT s.match_id, s.league_id, s.gw, s.team_id, s.opponent_id, coalesce(a.points, 0) AS points, coalesce(b.points, 0) AS opponent_points,
+         CASE WHEN coalesce(a.points, 0) > coalesce(b.points, 0) THEN 'win'
+              WHEN coalesce(a.points, 0) = coalesce(b.points, 0) THEN 'draw' ELSE 'loss' END AS result
+  FROM sides s
+  LEFT JOIN week_points a ON a.league_id = s.league_id AND a.team_id = s.team_id AND a.gw = s.gw
+  LEFT JOIN week_points b ON b.league_id = s.league_id AND b.team_id = s.opponent_id AND b.gw = s.gw
+)"""
+
+HEAD_TO_HEAD_RESULTS_SQL = _q(MATCHES, "SELECT * FROM results")
+
+HEAD_TO_HEAD_TABLE_SQL = _q(
+    MATCHES,
+    """,
+teams AS (
+  SELECT league_id, team_id, count(*) AS played, count(*) FILTER (result = 'win') AS wins, count(*) FILTER (result = 'draw') AS draws,
+         count(*) FILTER (result = 'loss') AS losses, CAST(sum(points) AS BIGINT) AS points_for, CAST(sum(opponent_points) AS BIGINT) AS points_against
+  FROM results GROUP BY league_id, team_id
+)
+SELECT t.league_id, CAST(row_number() OVER (PARTITION BY t.league_id ORDER BY wins DESC, draws DESC, points_for DESC, t.team_id) AS INTEGER) AS pos,
+       t.team_id, coalesce(m.manager, CAST(t.team_id AS VARCHAR)) AS manager, played, wins, draws, losses, points_for, points_against
+FROM teams t LEFT JOIN league_teams m ON m.team_id = t.team_id
+""",
+)
+
+# Every team against every other of its league and gameweek.
+SCHEDULE_LUCK_SQL = _q(
+    MATCHES,
+    """,
+weeks AS (SELECT DISTINCT league_id, gw, team_id, points FROM results),
+shares AS (
+  SELECT a.league_id, a.gw, a.team_id, avg(CASE WHEN b.points < a.points THEN 1.0 WHEN b.points = a.points THEN 0.5 ELSE 0.0 END) AS share
+  FROM weeks a JOIN weeks b ON b.league_id = a.league_id AND b.gw = a.gw AND b.team_id <> a.team_id GROUP BY ALL
+)
+SELECT r.league_id, r.team_id, CAST(sum(CASE result WHEN 'win' THEN 1.0 WHEN 'draw' THEN 0.5 ELSE 0.0 END) AS DOUBLE) AS wins,
+       sum(s.share) AS expected_wins
+FROM results r JOIN shares s ON s.league_id = r.league_id AND s.gw = r.gw AND s.team_id = r.team_id
+GROUP BY r.league_id, r.team_id
+""",
+)
+
+LINKS = """
+draft_names AS (
+  SELECT DISTINCT id AS draft_id, element_type, team, lower(regexp_replace(nfc_normalize(first_name), '^\\s+|\\s+$', '', 'g')) AS a,
+         lower(regexp_replace(nfc_normalize(second_name), '^\\s+|\\s+$', '', 'g')) AS b,
+         lower(regexp_replace(nfc_normalize(web_name), '^\\s+|\\s+$', '', 'g')) AS c FROM draft_players
+),
+fantasy_names AS (
+  SELECT DISTINCT id AS fantasy_id, element_type, team, lower(regexp_replace(nfc_normalize(first_name), '^\\s+|\\s+$', '', 'g')) AS a,
+         lower(regexp_replace(nfc_normalize(second_name), '^\\s+|\\s+$', '', 'g')) AS b,
+         lower(regexp_replace(nfc_normalize(web_name), '^\\s+|\\s+$', '', 'g')) AS c FROM fantasy_players
+),
+candidate_pairs AS (
+  SELECT DISTINCT d.draft_id, f.fantasy_id FROM draft_names d JOIN fantasy_names f
+    ON d.a IS NOT DISTINCT FROM f.a AND d.b IS NOT DISTINCT FROM f.b AND d.c IS NOT DISTINCT FROM f.c
+   AND d.element_type IS NOT DISTINCT FROM f.element_type AND d.team IS NOT DISTINCT FROM f.team
+),
+links AS (
+  SELECT i.draft_id, CASE WHEN count(p.fantasy_id) = 0 THEN 'none'
+                          WHEN count(p.fantasy_id) = 1 AND max(r.rivals) = 1 THEN 'linked' ELSE 'ambiguous' END AS status,
+         count(p.fantasy_id) AS candidates,
+         CASE WHEN count(p.fantasy_id) = 1 AND max(r.rivals) = 1 THEN max(p.fantasy_id) END AS fantasy_id
+  FROM (SELECT DISTINCT id AS draft_id FROM draft_players) i LEFT JOIN candidate_pairs p USING (draft_id)
+  LEFT JOIN (SELECT fantasy_id, count(*) AS rivals FROM candidate_pairs GROUP BY fantasy_id) r ON r.fantasy_id = p.fantasy_id
+  GROUP BY i.draft_id
+)"""
+
+SEASON_PLAYER_LINKS_SQL = _q(LINKS, "SELECT draft_id, status, candidates, fantasy_id FROM links")
+
+CORRECTED_SEASON_TABLE_SQL = _q(
+    SCORED + "," + LINKS,
+    """,
+reported AS (SELECT league_id, team_id, sum(points) AS points FROM scored WHERE played GROUP BY ALL),
+corrected AS (
+  SELECT p.league_id, p.team_id, sum(s.stats_total_points) AS points, count(*) FILTER (l.fantasy_id IS NULL) AS unlinked
+  FROM picks p JOIN calendar c ON c.id = p.gw LEFT JOIN links l ON l.draft_id = p.element
+  LEFT JOIN stats s ON s.id = l.fantasy_id AND s.gw = p.gw WHERE p.played GROUP BY ALL
+),
+totals AS (
+  SELECT t.league_id, t.team_id, CAST(coalesce(r.points, 0) AS BIGINT) AS reported_points,
+         CAST(coalesce(c.points, 0) AS BIGINT) AS corrected_points, coalesce(c.unlinked, 0) AS unlinked
+  FROM (SELECT DISTINCT league_id, team_id FROM picks) t
+  LEFT JOIN reported r USING (league_id, team_id) LEFT JOIN corrected c USING (league_id, team_id)
+)
+SELECT *, row_number() OVER (PARTITION BY league_id ORDER BY reported_points DESC, team_id)::INTEGER AS reported_pos,
+       row_number() OVER (PARTITION BY league_id ORDER BY corrected_points DESC, team_id)::INTEGER AS corrected_pos
+FROM totals
+""",
+)
+
+POINTS_BY_ACTION_SQL = _q(
+    SCORED,
+    """,
+starters AS (SELECT * FROM scored WHERE played),
+entries AS (
+  SELECT l.id, l.gw, e.identifier AS action, e.points FROM stat_lines l, unnest(l.explain) AS t(f), unnest(f.stats) AS u(e)
+  WHERE e.identifier IS NOT NULL AND e.points IS NOT NULL
+),
+explained AS (
+  SELECT s.league_id, s.team_id, e.action, CAST(sum(e.points) AS BIGINT) AS points
+  FROM starters s JOIN entries e ON e.id = s.fantasy_id AND e.gw = s.gw GROUP BY ALL
+)
+SELECT * FROM explained
+UNION ALL
+SELECT league_id, team_id, NULL, CAST(total - coalesce((SELECT sum(points) FROM explained e WHERE e.league_id = t.league_id AND e.team_id = t.team_id), 0) AS BIGINT)
+FROM (SELECT league_id, team_id, sum(points) AS total FROM starters GROUP BY ALL) t
+""",
+)
 
 
 def reference_sql() -> dict[str, str]:
@@ -553,4 +766,14 @@ def reference_sql() -> dict[str, str]:
         "validate_pick_docs": VALIDATE_PICK_DOCS_SQL,
         "deadline_changes": DEADLINE_CHANGES_SQL,
         "stats_restatement_changes": STATS_RESTATEMENT_CHANGES_SQL,
+        "all_stat_fields": ALL_STAT_FIELDS_SQL,
+        "bench_regret": BENCH_REGRET_SQL,
+        "squad_spells": SQUAD_SPELLS_SQL,
+        "free_agents": FREE_AGENTS_SQL,
+        "head_to_head_results": HEAD_TO_HEAD_RESULTS_SQL,
+        "head_to_head_table": HEAD_TO_HEAD_TABLE_SQL,
+        "schedule_luck": SCHEDULE_LUCK_SQL,
+        "season_player_links": SEASON_PLAYER_LINKS_SQL,
+        "corrected_season_table": CORRECTED_SEASON_TABLE_SQL,
+        "points_by_action": POINTS_BY_ACTION_SQL,
     }

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from draftline import schemas
+from draftline.functions.columns import month_name, parse_instant
 from draftline.operators import audit, loaders, reports
 from draftline.plans.audit import set_aside_live_stats, set_aside_pick_docs
 from draftline.plans.loads import closed_range
@@ -164,26 +165,26 @@ def decide(
         stored = None if row is None else row[0]
     progress = audit.calendar_progress(feed)
     stored_row = progress.where(F.col("snapshot_id") == F.lit(stored)).first() if stored is not None else None
-    gs = audit.newest_game_state(landing.game_state(), now).first()
-    current = None if gs is None else gs["current_event"]
-    newest = (
-        progress.where(F.col("fetched_at") <= F.lit(now))
-        .agg(F.max(F.struct("fetched_at", "snapshot_id", "last_finished")).alias("m"))
-        .first()["m"]
-    )
-    newest_finished = None if newest is None else newest["last_finished"]
     if stored_row is None or stored_row["last_finished"] is None:
-        start = 1 if current is not None else None
-        return Decision(True, start, current, current, now)
+        current = current_gameweek(landing, now)
+        return Decision(True, 1 if current is not None else None, current, current, now)
     start = stored_row["last_finished"]
-    if start >= season:
-        end = season
-    elif stored_row["next_deadline"] is not None and now > stored_row["next_deadline"]:
-        end = start + 1
-    else:
-        end = start
-    load_hi = max(end, newest_finished) if newest_finished is not None else end
-    return Decision(False, start, end, load_hi, now, stored_row["fetched_at"])
+    end = window_end(start, stored_row["next_deadline"], now, season)
+    return Decision(False, start, end, max(end, newest_finished(landing, now) or 0), now, stored_row["fetched_at"])
+
+
+def window_end(last_finished: int, next_deadline: dt.datetime | None, now: dt.datetime, season: int = SEASON_GAMEWEEKS) -> int:
+    """The last gameweek to reload: the one after the last finished one once its deadline has passed."""
+    if last_finished >= season:
+        return season
+    return last_finished + 1 if next_deadline is not None and now > next_deadline else last_finished
+
+
+def newest_finished(landing: Landing, now: dt.datetime) -> int | None:
+    """The last finished gameweek of the newest calendar at ``now``."""
+    seen = audit.calendar_progress(landing.deadline_feed()).where(F.col("fetched_at") <= F.lit(now))
+    newest = seen.agg(F.max(F.struct("fetched_at", "snapshot_id", "last_finished")).alias("m")).first()["m"]
+    return None if newest is None else newest["last_finished"]
 
 
 def refresh_window(spark: SparkSession, root: str, stored: int | None = None, now: dt.datetime | None = None) -> DataFrame:
@@ -540,12 +541,110 @@ def hourly_run(
     landing = Landing(spark, root)
     d = decide(landing, stored, now)
     seen = landing.as_of(d.now)
-    # Only what this run loads is checked: the window, or on a new store every gameweek up to its end.
-    loaded = F.col("gw").between(F.lit(1 if st_.is_empty() else d.start_gw), F.lit(d.load_hi))
-    set_aside_pick_docs(seen.pick_docs().where(loaded), seen.draft_players(), st_.path("_quarantine/pick_docs"))
-    set_aside_live_stats(seen.live_stats().where(loaded), seen.fantasy_players(), st_.path("_quarantine/live_stats"))
+    # Only what this run loads is checked: the window, or on a new store every gameweek up to its end. What earlier
+    # runs set aside of other gameweeks stays.
+    checked = range(1 if st_.is_empty() or d.bootstrap else d.start_gw, (d.load_hi or 0) + 1)
+    loaded = F.col("gw").isin(list(checked))
+
+    def keep(feed: str):
+        return lambda faulty: st_.replace_gw_set(f"_quarantine/{feed}", faulty, checked, faulty.schema)
+
+    set_aside_pick_docs(seen.pick_docs().where(loaded), seen.draft_players(), keep("pick_docs"))
+    set_aside_live_stats(seen.live_stats().where(loaded), seen.fantasy_players(), keep("live_stats"))
     refreshed = incremental_refresh(spark, root, stored, now, store=st_.root)
     published = publish_from_store(st_, out or f"{st_.root}/_reports")
     return refreshed.select(F.lit("refresh").alias("stage"), "table_name", "gw", "rows").unionByName(
         published.select(F.lit("publish").alias("stage"), "table_name", F.lit(None).cast("int").alias("gw"), "rows")
     )
+
+
+def scheduled_refresh(store: Store, landing: Landing, now: dt.datetime) -> None:
+    """One run of the schedule at ``now``, which decides from the store that it finds.
+
+    Without picks, stats or a calendar with a finished gameweek it loads the season so far. Otherwise it reloads the
+    refresh window, with the store's own calendar as the stored one.
+    """
+    seen = landing.as_of(now)
+    finished = F.col("finished")
+    progress = store.read("deadlines").agg(
+        F.max(F.when(finished, F.col("id"))).alias("last_finished"),
+        F.min_by("deadline_time", F.when(~finished, F.col("id"))).alias("next_deadline"),
+    ).first()
+    latest = newest_finished(landing, now) or 0
+    if progress["last_finished"] is None or any(store.read(table).isEmpty() for table in schemas.FACT_TABLES):
+        lo, hi = 1, max(current_gameweek(seen, now) or 0, latest)
+    else:
+        lo = progress["last_finished"]
+        hi = max(window_end(lo, progress["next_deadline"], now), latest)
+    _load_facts(store, seen, lo, hi)
+    _write_snapshots(store, seen)
+
+
+def new_store_run(spark: SparkSession, root: str, runs: list[dt.datetime] | None = None, store: str | None = None) -> DataFrame:
+    """Run the schedule from an empty store on, once for each moment of ``runs``, and publish the final standings.
+
+    The default moments are the fetch times of the two newest calendars. Each run sees only what had landed by then, so
+    a correction that arrives after its gameweek was last loaded does not show.
+    """
+    landing, st_ = Landing(spark, root), _store(spark, store)
+    if not st_.is_empty():
+        raise ValueError(f"the store {st_.root} is not empty")
+    if runs is None:
+        newest = audit.snapshot_sequence(landing.deadline_feed()).orderBy(F.col("seq").desc()).limit(2)
+        runs = [row["fetched_at"] for row in newest.collect()]
+    for now in sorted(map(as_session_clock, runs)):
+        scheduled_refresh(st_, landing, now)
+    published = st_.path("_reports/standings")
+    League.from_store(st_).standings.write.mode("overwrite").parquet(published)
+    return spark.read.parquet(published)
+
+
+# prizes ---------------------------------------------------------------------------------
+
+
+def settled_months(deadline_feed: DataFrame, session_time_zone: str = "UTC") -> DataFrame:
+    """month, settled_at: the first calendar fetch in which all gameweeks of the month are finished."""
+    month = month_name(parse_instant(F.col("deadline_time")), session_time_zone).alias("month")
+    months = deadline_feed.groupBy("snapshot_id", "fetched_at", month).agg(F.every("finished").alias("done"))
+    return months.where("done and month is not null").groupBy("month").agg(F.min("fetched_at").alias("settled_at"))
+
+
+SETTLED = "league_id long, settled_at timestamp, settled_team_id long, settled_points long, month string"
+
+
+def settled_prizes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Each monthly prize as it was settled when the month ended, and the winner that all rows name today.
+
+    The store's ``settled_prizes`` table has one partition a month. A month that it holds is not settled again, so a
+    regular run computes the month that ended last, from the rows that had landed by then.
+    """
+    landing, st_ = Landing(spark, root), _store(spark, store)
+    path = st_.path("settled_prizes")
+
+    def settled() -> DataFrame:
+        return spark.read.schema(SETTLED).parquet(path) if st_.exists("settled_prizes") else spark.createDataFrame([], SETTLED)
+
+    months = settled_months(landing.deadline_feed(), session_time_zone(spark))
+    # At most one row for each month of a season.
+    due: dict[dt.datetime, list[str]] = {}
+    for row in months.join(settled().select("month").distinct(), "month", "left_anti").collect():
+        due.setdefault(row["settled_at"], []).append(row["month"])
+    for settled_at, ended in due.items():
+        known = League.from_landing(landing.as_of(settled_at)).monthly_tables
+        winners = reports.month_winners(known.where(F.col("month").isin(ended))).select(
+            "league_id", F.lit(settled_at).alias("settled_at"), F.col("team_id").alias("settled_team_id"),
+            F.col("monthly_points").alias("settled_points"), "month",
+        )
+        winners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+    winners = reports.month_winners(League.from_landing(landing).monthly_tables).join(F.broadcast(months), "month")
+    today = winners.select("league_id", "month", F.col("settled_at").alias("_settled_at"), "team_id", F.col("monthly_points").alias("points"))
+    return settled().join(today, ["league_id", "month"], "full").select(
+        "league_id",
+        "month",
+        F.coalesce("settled_at", "_settled_at").alias("settled_at"),
+        "settled_team_id",
+        "settled_points",
+        "team_id",
+        "points",
+        (~F.col("settled_team_id").eqNullSafe(F.col("team_id"))).alias("changed"),
+    )

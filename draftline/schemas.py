@@ -138,6 +138,18 @@ LEAGUE_TEAMS = T.StructType(
     ]
 )
 
+FIXTURES = T.StructType(
+    [
+        T.StructField("match_id", T.LongType()),
+        T.StructField("league_id", T.LongType()),
+        T.StructField("gw", T.IntegerType()),
+        T.StructField("batch", T.IntegerType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("team_id", T.LongType()),
+        T.StructField("opponent_id", T.LongType()),
+    ]
+)
+
 #: Landed feed tables by name.
 LANDED = {
     "pick_docs": PICK_DOCS,
@@ -147,6 +159,7 @@ LANDED = {
     "deadline_feed": DEADLINE_FEED,
     "game_state": GAME_STATE,
     "league_teams": LEAGUE_TEAMS,
+    "fixtures": FIXTURES,
 }
 
 # Stored tables -------------------------------------------------------------

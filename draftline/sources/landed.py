@@ -2,7 +2,7 @@
 
 Every feed document lands as rows of one table per feed (``pick_docs``,
 ``live_stats``, ``draft_players``, ``fantasy_players``, ``deadline_feed``,
-``game_state``, ``league_teams``). A landing folder holds them as
+``game_state``, ``league_teams``, ``fixtures``). A landing folder holds them as
 ``<root>/<name>.parquet`` (file or folder), or as JSON Lines folders
 ``<root>/<name>/`` written with the same schema. Each read applies the declared
 schema, so a new or retyped field in a feed fails loudly instead of silently
@@ -92,14 +92,14 @@ class Landing:
         return self.table("pick_docs")
 
     def live_stats(self) -> DataFrame:
-        """The score lines. A stat in Parquet files that the schema does not declare raises an error that names it."""
-        lines = self.table("live_stats")
-        if self.fmt == "parquet":
-            landed = self.spark.read.option("mergeSchema", True).parquet(self.path("live_stats")).schema["stats"].dataType
-            new = sorted(set(landed.fieldNames()) - set(lines.schema["stats"].dataType.fieldNames()))
-            if new:
-                raise ValueError(f"live_stats has stats without a declared type: {', '.join(new)}")
-        return lines
+        """The score lines with the declared stats; ``live_stats_as_landed`` has every other one as well."""
+        return self.table("live_stats")
+
+    def live_stats_as_landed(self) -> DataFrame:
+        """The score lines with every stat that some file carries, declared or not."""
+        path = self.path("live_stats")
+        lines = self.spark.read.option("mergeSchema", True).parquet(path) if self.fmt == "parquet" else self.spark.read.json(path)
+        return lines.select("fetch_id", "gw", "batch", "fetched_at", "id", "stats")
 
     def draft_players(self) -> DataFrame:
         return self.table("draft_players")
@@ -116,12 +116,15 @@ class Landing:
     def league_teams(self) -> DataFrame:
         return self.table("league_teams")
 
+    def fixtures(self) -> DataFrame:
+        return self.table("fixtures")
+
     def latest_fetch(self) -> dt.datetime | None:
-        """The greatest ``fetched_at`` over every feed with a fetch time."""
+        """The greatest ``fetched_at`` over every feed that the store loads; the match schedule is landed ahead."""
         parts = [
             self.table(name).agg(F.max("fetched_at").alias("m"))
             for name, schema in schemas.LANDED.items()
-            if "fetched_at" in schema.fieldNames()
+            if name != "fixtures" and "fetched_at" in schema.fieldNames()
         ]
         union = parts[0]
         for part in parts[1:]:

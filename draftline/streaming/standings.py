@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,31 +11,63 @@ from draftline.operators import loaders, validation
 from draftline.operators import standings as st
 from draftline.operators.scoring import scored_picks
 from draftline.operators.crosswalk import crosswalk
-from draftline.session import scratch_dir, session_time_zone
+from draftline.session import checkpoint_root, scratch_dir, session_time_zone
 from draftline.sources.landed import Landing
-from draftline.sources.store import Store
+from draftline.sources.store import Store, path_exists
 from draftline.streaming.ingest import run_ingest
 
 
+def months_from(calendar: DataFrame, from_gw: int) -> int:
+    """The first gameweek whose month is shared, directly or through others, by a gameweek from ``from_gw`` on."""
+    months = {row["id"]: row["month"] for row in calendar.select("id", "month").collect()}
+    start = from_gw
+    while (first := min([gw for gw in months if months[gw] in {months[g] for g in months if g >= start}], default=start)) < start:
+        start = first
+    return start
+
+
+def newest_lists(landing: Landing) -> DataFrame:
+    """The snapshots of the player lists and the calendar that count: feed, snapshot_id."""
+    feeds = ("draft_players", "fantasy_players", "deadline_feed")
+    newest = [landing.table(f).agg(F.max_by("snapshot_id", F.struct("fetched_at", "snapshot_id")).alias("snapshot_id")) for f in feeds]
+    return reduce(DataFrame.unionByName, [df.select(F.lit(f).alias("feed"), "snapshot_id") for f, df in zip(feeds, newest, strict=True)])
+
+
 def refresh_standings(landing: Landing, store: Store, from_gw: int) -> None:
-    """Recompute the standings of gameweek ``from_gw`` onwards and replace those partitions.
+    """Recompute the standings from the month of gameweek ``from_gw`` onwards and replace those partitions.
 
-    Running totals and ranks of a gameweek depend on every earlier week, so a
-    change in gameweek ``g`` rewrites ``g`` and all later ones; earlier
-    partitions stay as written.
+    A change in a gameweek reaches all later ones, and the month's peak reaches the earlier ones of its month. The
+    season totals go on from the last standings before that month, so no squad of an earlier month is read. New player
+    lists or a new calendar change every gameweek, and then all are recomputed.
     """
+    spark = landing.spark
+    calendar = loaders.deadlines(landing.deadline_feed(), session_time_zone(spark))
+    lists, used = newest_lists(landing), store.path("_standings_lists")
+    now = sorted(map(tuple, lists.collect()))
+    known = path_exists(spark, used) and sorted(map(tuple, spark.read.schema(lists.schema).parquet(used).collect())) == now
+    start = months_from(calendar, from_gw) if known else None
     pairs = crosswalk(
         loaders.draft_player_info(landing.draft_players()), loaders.fantasy_player_info(landing.fantasy_players())
     )
-    calendar = loaders.deadlines(landing.deadline_feed(), session_time_zone(landing.spark))
-    stored = store.read("player_picks")
+    stored, stats, earlier = store.read("player_picks"), store.read("player_stats"), None
+    if start is not None:
+        stored, stats = stored.where(F.col("gw") >= start), stats.where(F.col("gw") >= start)
+        if store.exists("standings"):
+            written = spark.read.parquet(store.path("standings")).where(F.col("gw") < start)
+            earlier = written.groupBy(*st.TEAM).agg(F.max_by("overall_points", "gw").alias("overall_points"))
     picks = stored.repartition("league_id", "team_id")
     # Every team ranked in a league and gameweek has stored slots there, so their count bounds the rank groups.
     bound = st.league_week_bound(stored.select("league_id", "gw"))
-    table = st.standings(scored_picks(picks, pairs, store.read("player_stats"), calendar), bound)
+    table = st.standings(scored_picks(picks, pairs, stats, calendar), bound, earlier)
+    if earlier is not None:
+        # The table reads partitions of the folder that it is written to, so it must be whole before the write.
+        checkpoint_root(spark)
+        table = table.checkpoint()
     # A gameweek restated to nothing has no standings any more, so those written before count as well.
-    weeks = {gw for gw in store.stored_gws("player_picks") + store.stored_gws("standings") if gw >= from_gw}
+    weeks = {gw for gw in store.stored_gws("player_picks") + store.stored_gws("standings") if gw >= (start or gw)}
     store.replace_gw_set("standings", table, weeks, table.schema)
+    if not known:
+        spark.createDataFrame(now, lists.schema).write.mode("overwrite").parquet(used)
 
 
 def streaming_standings(spark: SparkSession, root: str, store: str | None = None, checkpoint: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ("pick_docs", "live_stats", "draft_players", "fantasy_players", "deadline_feed", "game_state", "league_teams")
+TABLES = ("pick_docs", "live_stats", "draft_players", "fantasy_players", "deadline_feed", "game_state", "league_teams", "fixtures")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
