@@ -29,6 +29,10 @@ AROUND_NAMES = re.compile(
     r"pager|pagination|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# In an article a longer name tells of surroundings only if the rest of it says nothing: "related-posts", but not
+# "related-work". Adverts and comments are named by any part.
+PLAIN_PARTS = frozenset("area bar block blocks box buttons container content inner items left link links list outer panel posts right row section slot top wrap wrapper".split())
+ALWAYS_AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|disqus|repl(?:y|ies)|sponsor\w*)(?:$|[\s_-])", re.IGNORECASE)
 AROUND_ROLES = frozenset(("navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alertdialog", "menu", "menubar"))
 # An article of this name is one entry of a discussion.
 COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comment|reply)(?:$|[\s_-])", re.IGNORECASE)
@@ -56,21 +60,21 @@ ENDS_PARAGRAPH = frozenset(
 # article, 2 in a menu, advert, notice, footer or the like), and whether the block belongs to the article.
 LABELLED_PAGES = (
     ((2, 2, 2, 0), (1, 1, 2, 0), (9, 0, 2, 0), (8, 0, 1, 1), (120, 2, 1, 1), (64, 0, 1, 1), (3, 0, 1, 1), (12, 1, 2, 0)),
-    ((1, 1, 2, 0), (1, 1, 2, 0), (14, 0, 2, 0), (4, 0, 1, 1), (2, 0, 1, 1), (30, 0, 1, 1), (6, 6, 1, 0), (45, 3, 1, 1), (9, 0, 2, 0)),
+    ((1, 1, 2, 0), (1, 1, 2, 0), (14, 0, 2, 0), (4, 0, 1, 1), (2, 0, 1, 1), (30, 0, 1, 1), (6, 6, 1, 1), (45, 3, 1, 1), (9, 0, 2, 0)),
     ((40, 0, 2, 0), (11, 0, 1, 1), (210, 8, 1, 1), (85, 0, 2, 0), (60, 0, 2, 0), (7, 2, 2, 0)),
     ((3, 3, 0, 0), (2, 2, 0, 0), (2, 2, 0, 0), (9, 0, 0, 1), (75, 1, 0, 1), (12, 0, 0, 1), (130, 4, 0, 1), (4, 4, 0, 0), (5, 3, 0, 0)),
     ((1, 1, 0, 0), (4, 2, 0, 0), (6, 0, 0, 1), (55, 0, 0, 1), (48, 2, 0, 1), (3, 3, 0, 0), (8, 8, 0, 0), (2, 0, 0, 0)),
-    ((5, 5, 1, 0), (7, 0, 1, 1), (33, 33, 1, 0), (18, 2, 1, 1), (25, 0, 2, 0), (90, 0, 2, 0)),
+    ((5, 5, 1, 1), (7, 0, 1, 1), (33, 33, 1, 1), (18, 2, 1, 1), (25, 0, 2, 0), (90, 0, 2, 0)),
     ((7, 0, 1, 1), (1, 0, 1, 1), (5, 0, 2, 0)),
     ((25, 0, 0, 1), (31, 0, 0, 1), (3, 0, 0, 1), (22, 1, 0, 1)),
     ((6, 0, 0, 1), (14, 0, 0, 1)),
     # Encyclopedias and reference lists: much of the text is linked, and headings are short.
-    ((2, 2, 2, 0), (2, 0, 1, 1), (60, 14, 1, 1), (2, 0, 1, 1), (45, 20, 1, 1), (30, 17, 1, 1), (1, 0, 1, 1), (12, 8, 1, 1), (9, 7, 1, 1), (14, 13, 1, 1), (4, 4, 1, 0)),
+    ((2, 2, 2, 0), (2, 0, 1, 1), (60, 14, 1, 1), (2, 0, 1, 1), (45, 20, 1, 1), (30, 17, 1, 1), (1, 0, 1, 1), (12, 8, 1, 1), (9, 7, 1, 1), (14, 13, 1, 1), (4, 4, 1, 1)),
     ((1, 1, 0, 0), (2, 2, 0, 0), (2, 0, 0, 1), (80, 20, 0, 1), (2, 0, 0, 1), (50, 25, 0, 1), (1, 0, 0, 1), (2, 0, 0, 1), (40, 28, 0, 1), (2, 0, 0, 1), (16, 11, 0, 1), (13, 9, 0, 1), (2, 2, 0, 0)),
     ((1, 0, 0, 1), (35, 12, 0, 1), (1, 0, 0, 1), (1, 0, 0, 1), (2, 0, 0, 1), (28, 0, 0, 1), (2, 0, 0, 1)),
-    ((5, 5, 1, 0), (2, 0, 1, 1), (1, 0, 1, 1), (40, 9, 1, 1), (6, 6, 1, 0), (3, 0, 1, 1), (4, 4, 1, 0), (2, 0, 1, 1), (5, 5, 1, 0), (1, 0, 1, 1)),
-    ((4, 4, 1, 0), (9, 7, 1, 1), (3, 3, 1, 0), (1, 0, 1, 1), (2, 2, 1, 0), (2, 1, 1, 1), (1, 1, 1, 0), (20, 13, 1, 1), (3, 3, 1, 0), (50, 30, 1, 1), (2, 2, 1, 0)),
-    ((6, 6, 1, 0), (2, 0, 1, 1), (2, 2, 1, 0), (4, 3, 1, 1), (9, 9, 1, 0), (5, 3, 1, 1), (1, 1, 1, 0), (3, 2, 1, 1), (2, 2, 1, 0), (1, 0, 1, 1), (3, 3, 1, 0)),
+    ((5, 5, 1, 1), (2, 0, 1, 1), (1, 0, 1, 1), (40, 9, 1, 1), (6, 6, 1, 1), (3, 0, 1, 1), (4, 4, 1, 1), (2, 0, 1, 1), (5, 5, 1, 1), (1, 0, 1, 1)),
+    ((4, 4, 1, 1), (9, 7, 1, 1), (3, 3, 1, 1), (1, 0, 1, 1), (2, 2, 1, 1), (2, 1, 1, 1), (1, 1, 1, 1), (20, 13, 1, 1), (3, 3, 1, 1), (50, 30, 1, 1), (2, 2, 1, 1)),
+    ((6, 6, 1, 1), (2, 0, 1, 1), (2, 2, 1, 1), (4, 3, 1, 1), (9, 9, 1, 1), (5, 3, 1, 1), (1, 1, 1, 1), (3, 2, 1, 1), (2, 2, 1, 1), (1, 0, 1, 1), (3, 3, 1, 1)),
     ((6, 6, 0, 0), (16, 11, 0, 1), (5, 5, 0, 0), (40, 25, 0, 1), (3, 3, 0, 0), (9, 7, 0, 1), (2, 2, 0, 0), (11, 4, 0, 1), (1, 1, 0, 0), (8, 0, 0, 1), (3, 3, 0, 0)),
     ((3, 3, 0, 0), (6, 0, 0, 1), (2, 0, 0, 1), (30, 4, 0, 1), (2, 2, 0, 0), (12, 1, 0, 1)),
     ((5, 5, 0, 0), (5, 0, 0, 1), (1, 0, 0, 1), (9, 0, 0, 1), (4, 4, 0, 0), (9, 3, 0, 1)),
@@ -86,6 +90,14 @@ LABELLED_PAGES = (
 )
 
 
+def tells_surroundings(names: str, in_article: bool) -> bool:
+    """Whether the class and id names of an element say that it stands around an article."""
+    if not in_article or ALWAYS_AROUND.search(names):
+        return bool(AROUND_NAMES.search(names))
+    telling = [[part for part in re.split("[_-]+", name.lower()) if part not in PLAIN_PARTS] for name in names.split()]
+    return any(name and all(map(AROUND_NAMES.fullmatch, name)) for name in telling)
+
+
 class Blocks(HTMLParser):
     """Text blocks of a page with their words, linked words and place.
 
@@ -159,7 +171,7 @@ class Blocks(HTMLParser):
             place, wrapper = 1, -1
         elif tag in AROUND_TAGS or role in AROUND_ROLES or (tag == "header" and place != 1):
             place = 2
-        elif tag == "form" or role == "form" or (tag not in ("html", "body") and AROUND_NAMES.search(names)):
+        elif tag == "form" or role == "form" or (tag not in ("html", "body") and tells_surroundings(names, place == 1)):
             self.wrappers.append([wrapper, False])
             wrapper = len(self.wrappers) - 1
         self.depths[tag].append(len(self.open))

@@ -2,8 +2,9 @@
 
 Patterns find the plain forms. A skip-chain conditional random field then labels every token that holds a digit or
 an ``@``: neighbouring tokens share potentials, and so do distant tokens of the same document whose digits or local
-parts agree. Loopy message passing makes their labels consistent, so a second mention that lost its plus sign, its
-spaces or its domain is found through the first. Spans of the patterns always stay; the field only adds spans.
+parts agree, also when a number is spread over several tokens. Loopy message passing makes their labels consistent, so
+a second mention that lost its plus sign, its spaces or its domain is found through the first. Spans of the patterns
+always stay; the field only adds spans.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -31,6 +33,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TOKEN = re.compile(r"\S+")
 EVIDENCE = re.compile(r"[0-9@]")
+#: Digits at the end of a number that tell it from others, and those of the longest one.
+LAST_DIGITS = 7
+LONGEST_NUMBER = 19
 LOCAL_CHARACTERS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 
 
@@ -130,18 +135,56 @@ def traits(tokens: list[str]) -> np.ndarray:
     return np.array(rows, float).reshape(len(rows), -1)
 
 
+def digits_of(token: str) -> str:
+    return "".join(c for c in token if "0" <= c <= "9")
+
+
+def number_runs(tokens: list[str], places: list[int]) -> list[list[int]]:
+    """Neighbouring tokens that may write one number together.
+
+    A run ends before a plus sign, and after punctuation, a word or a token that is long enough to be a number itself.
+    """
+    runs: list[list[int]] = []
+    open_until = -1
+    for i, token in enumerate(tokens):
+        worded = "@" in token or any(c.isalpha() for c in token)
+        if runs and places[i] == open_until and not worded and token[0] != "+":
+            runs[-1].append(i)
+        else:
+            runs.append([i])
+        ends = worded or token[-1] in ".,;:!?" or len(digits_of(token)) >= LAST_DIGITS
+        open_until = -1 if ends else places[i] + 1
+    return runs
+
+
+def mention_keys(tokens: list[str], runs: list[list[int]]) -> list[str]:
+    """What a token shares with other mentions of the same data, or an empty text.
+
+    For addresses it is the local part. For numbers it is the last seven digits of the run and the number of digits
+    after the token, so "+44 20 7946 0018" and "020 7946 0018" agree token by token.
+    """
+    keys = [token.partition("@")[0].lower() if "@" in token else "" for token in tokens]
+    for run in runs:
+        last = "".join(digits_of(tokens[i]) for i in run[-LAST_DIGITS:])[-LAST_DIGITS:]
+        after = 0
+        for i in reversed(run if len(last) == LAST_DIGITS and not keys[run[0]] else []):
+            if after > LONGEST_NUMBER:
+                break
+            keys[i] = f"{last}:{after}"
+            after += len(digits_of(tokens[i]))
+    return keys
+
+
 def links(tokens: list[str], places: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of neighbouring tokens, and pairs of distant ones that are equal or similar.
+    """Pairs of neighbouring tokens, and pairs of distant ones that mention the same.
 
-    Two tokens are similar if their last seven digits agree, or their local parts before an ``@``. Each mention is
-    paired with the next one only, so the number of pairs grows with the tokens, however often one repeats.
+    Each mention is paired with the next one only, so the number of pairs grows with the tokens, however often one
+    repeats.
     """
     near = [(i, i + 1) for i in range(len(places) - 1) if places[i + 1] == places[i] + 1]
     last: dict[str, int] = {}
     far = []
-    for i, token in enumerate(tokens):
-        digits = "".join(c for c in token if "0" <= c <= "9")
-        key = token.partition("@")[0].lower() if "@" in token else digits[-7:] if len(digits) >= 7 else ""
+    for i, key in enumerate(mention_keys(tokens, number_runs(tokens, places))):
         if key:
             if key in last:
                 far.append((last[key], i))
@@ -256,20 +299,31 @@ def added_spans(text: str, base: list[tuple[int, int, int]], field: SkipChainFie
         known[np.searchsorted(ends, start, "right") : np.searchsorted(starts, end)] = kind + 1
     belief = field.beliefs(traits(tokens), near, far, known)
     paired = np.isin(np.arange(len(tokens)), far) & (known < 0) & (belief[:, 1:].max(1) >= surely)
-    spans = []
-    for i in np.flatnonzero(paired):
-        bare = tokens[i].strip(".,;:!?\"'()[]<>")
-        start = where[i][0] + tokens[i].index(bare)
-        spans.append((start, int(belief[i, 1:].argmax()), start + len(bare)))
+    labels, spans = belief[:, 1:].argmax(1), []
+    for run in number_runs(tokens, places):
+        for label, same in groupby(run, lambda i: int(labels[i]) if paired[i] else -1):
+            mention = list(same)
+            if label >= 0:
+                start, end = trimmed(text, where[mention[0]][0], where[mention[-1]][1])
+                spans.append((start, label, end))
     return spans
 
 
+def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """Leave out the signs around a mention, but not a bracket whose other half is in it."""
+    while end > start and (text[end - 1] in ".,;:!?\"'[]<>" or (text[end - 1] == ")" and "(" not in text[start:end])):
+        end -= 1
+    while start < end and (text[start] in ".,;:!?\"'[]<>" or (text[start] == "(" and ")" not in text[start:end])):
+        start += 1
+    return start, end
+
+
 def all_spans(text: str | None, field: SkipChainField) -> list[tuple[int, int, int, bool]]:
     """(start, kind, end, base) of the patterns' spans and the added ones; none for a null or empty text."""
     if not text or not EVIDENCE.search(text):
         return []
     base = base_spans(text)
-    more = added_spans(text, base, field) if base else []
+    more = added_spans(text, base, field)
     return sorted([(*span, True) for span in base] + [(*span, False) for span in more])
 
 

@@ -9,6 +9,8 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -207,6 +209,43 @@ def test_main_text_of_articles_in_named_wrappers():
     assert html_text.extract(f"<article><p>{text}</p></article><aside><article>Read this too</article></aside>", tree) == text
 
 
+# The plain forms, each found leftmost and without overlaps; a match that fails its check is dropped. Numbers are made up.
+PLAIN_FORMS = (
+    (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+    (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+    (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(re.sub("[ -]", "", m)) <= 19 and personal_data.passes_luhn(re.sub("[ -]", "", m))),
+    (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15),
+)
+
+
+@settings(max_examples=1500, deadline=None)
+@given(st.lists(st.sampled_from(["4111111111111111", "10.0.0.255", "1.2.3.4.5", "+44 20 7946 0018", "a.b@c-d.ef", "@", "..", ".", "-", " ", "+", "(7", ")", "é", "0", "256", "99", "x"]), max_size=9))
+def test_plain_forms_are_found_as_their_patterns_say(parts):
+    text = "".join(parts)
+    want = [(m.start(), kind, m.end()) for kind, (pattern, passes) in enumerate(PLAIN_FORMS) for m in re.finditer(pattern, text) if passes(m[0])]
+    assert personal_data.base_spans(text) == sorted(want)
+
+
+def test_later_mentions_of_a_number_are_found_whole():
+    field = personal_data.train_field()
+    for text, found in {
+        "Call +44 20 7946 0018 now. Then again 020 7946 0018 or 02079460018, maybe.": ["020 7946 0018", "02079460018"],
+        "Dial +1 (743) 555-3824 first, then (743) 555-3824 or 555-3824.": ["(743) 555-3824", "555-3824"],
+        "Write (743) 555-3824 or 743 555 3820": [],
+    }.items():
+        assert [text[s:e] for s, _, e, base in personal_data.all_spans(text, field) if not base] == found
+
+
+def test_main_text_keeps_named_sections_and_linked_parts_of_an_article():
+    tree = html_text.train_tree()
+    for start in ("<section id=related-work>", "<section class=social-history>", "<div class='banner-image'>", "<h2><a href=x>", "<ul><li><a href=x>One more part</a><li><a href=x>"):
+        page = f"<nav><a href=x>Home</a></nav><article><h1><a href=x>Title</a></h1><p>The first part</p>{start}A part of the text</article><footer>us</footer>"
+        middle = "One more part " if "<li>" in start else ""
+        assert html_text.extract(page, tree) == f"Title The first part {middle}A part of the text"
+    for name in ("related-posts", "newsletter", "share-buttons", "ad-slot-top", "comment-list", "sidebar left", "cookie-notice"):
+        assert html_text.extract(f"<article><p>The text of it</p><div class='{name}'><p>Not of the text at all</p></div></article>", tree) == "The text of it"
+
+
 def test_licenses(spark):
     notices = [None, "", "Some code. Released under the MIT License. More.", "this work is licensed under the gnu general public license version 3", "licensed drivers only"]
     table = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
