@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from draftline.llm.labelled import held_out, labelled_sample, read_table
 
-PASSAGE_WORDS = 32
+PASSAGE_WORDS = 16
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 GRAM_SIZES = (3, 4, 5)
@@ -75,12 +75,12 @@ class ToxicityModel:
 
 
 def train(
-    texts: list[str], labels: list[int], dim: int = 4, epochs: int = 12, batch: int = 512, rate: float = 0.3, per_text: int = 12, seed: int = 7
+    texts: list[str], labels: list[int], dim: int = 4, epochs: int = 6, least_steps: int = 400, batch: int = 1024, rate: float = 0.5, seed: int = 7
 ) -> ToxicityModel:
     """Fit vectors and softmax with Adagrad steps over passages, then the scale of whole texts.
 
-    Of each text up to ``per_text`` passages, drawn from anywhere in it, take part. Every fifth text is left to the
-    scale. With texts of one class only, every text scores near 0.
+    All passages of a text take part. Every fifth text is left to the scale. Few passages are seen more often, for
+    ``least_steps`` steps. With texts of one class only, every text scores near 0.
     """
     rng = np.random.default_rng(seed)
     if len(set(labels)) < 2:
@@ -91,15 +91,18 @@ def train(
             continue
         ids, owners, n = subwords(text)
         per_word = np.maximum(np.bincount(owners, minlength=n), 1)
-        for part in rng.permutation(-(-n // PASSAGE_WORDS))[:per_text]:
-            inside = owners // PASSAGE_WORDS == part
-            grams.append(ids[inside])
-            shares.append(1 / (per_word[owners[inside]] * min(PASSAGE_WORDS, n - part * PASSAGE_WORDS)))
-            targets.append(label)
+        passages = -(-n // PASSAGE_WORDS)
+        order = np.argsort(owners // PASSAGE_WORDS, kind="stable")
+        ids, owners = ids[order], owners[order]
+        sizes = np.minimum(PASSAGE_WORDS, n - owners // PASSAGE_WORDS * PASSAGE_WORDS)
+        ends = np.searchsorted(owners // PASSAGE_WORDS, np.arange(1, passages))
+        grams += np.split(ids.astype(np.int32), ends) if passages else []
+        shares += np.split((1 / (per_word[owners] * sizes)).astype(np.float32), ends) if passages else []
+        targets += [label] * passages
     y = np.array(targets, float)
     vectors, weights, bias = rng.normal(0, 0.1, (dim, BUCKETS)), rng.normal(0, 0.1, (dim, 2)), np.zeros(2)
     seen_v, seen_w, seen_b = np.full(vectors.shape, 1e-8), np.full(weights.shape, 1e-8), np.full(2, 1e-8)
-    for _ in range(epochs):
+    for _ in range(max(epochs, -(-least_steps * batch // max(len(y), 1)))):
         order = rng.permutation(len(y))
         for at in range(0, len(order), batch):
             pick = order[at : at + batch]
@@ -122,7 +125,11 @@ def train(
 
 
 def calibrated(model: ToxicityModel, texts: list[str], labels: list[int], steps: int = 50) -> ToxicityModel:
-    """Logistic regression of the label on the worst passage's score, by Newton steps with a small ridge."""
+    """Logistic regression of the label on the worst passage's score, by Newton steps with a small ridge.
+
+    A class that is rarer by some factor weighs more by its square root, so that toxic texts are not given up for a few
+    false alarms less.
+    """
     worst = np.array([model.worst_passage(t) for t in texts])
     known = np.isfinite(worst)
     x, y = worst[known], np.array(labels, float)[known]
@@ -131,9 +138,10 @@ def calibrated(model: ToxicityModel, texts: list[str], labels: list[int], steps:
     middle, spread = x.mean(), x.std() or 1.0
     inputs = np.stack([(x - middle) / spread, np.ones(len(x))], 1)
     w = np.zeros(2)
+    weight = np.where(y == 1, np.sqrt((1 - y.mean()) / y.mean()), 1.0)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(inputs @ w, -30, 30)))
-        w -= np.linalg.solve(inputs.T @ (inputs * (p * (1 - p))[:, None]) + 0.05 * np.eye(2), inputs.T @ (p - y) + 0.05 * w)
+        w -= np.linalg.solve(inputs.T @ (inputs * (weight * p * (1 - p))[:, None]) + 0.05 * np.eye(2), inputs.T @ (weight * (p - y)) + 0.05 * w)
     return ToxicityModel(model.gram_scores, max(float(w[0] / spread), 1e-9), float(w[1] - w[0] * middle / spread))
 
 

@@ -284,6 +284,9 @@ def test_classifiers_on_held_out_documents(spark, data_dir):
     for job, label, least in ((toxicity.document_toxicity, "toxic", 0.95), (quality.document_quality, "quality", 0.95)):
         scored = job(spark, f"{data_dir}/sf0.1").where("held_out").join(labels, "doc_id")
         assert scored.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
+        hits = scored.where(F.col(label) == 1).agg(F.avg("predicted")).first()[0]
+        right = scored.where("predicted = 1").agg(F.avg(label)).first()[0]
+        assert hits >= 0.8 and right >= 0.9
 
 
 def test_one_document_of_each_near_copy_group_stays(spark, documents):
