@@ -16,11 +16,11 @@ def held_out(doc_id: str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_texts: int) -> pd.DataFrame:
+def labelled_rows(documents: DataFrame, labels: DataFrame, label: str, max_texts: int) -> DataFrame:
     """At most ``max_texts`` labelled documents of each class, outside the held-out fifth, as columns text and label.
 
     The documents are those with the smallest hashed ids, so reruns agree. Rows with a null id or label are no
-    examples. The bound keeps what reaches the driver independent of the size of the corpus.
+    examples. The bound keeps what one classifier learns from independent of the size of the corpus.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1) & ~held_out("doc_id")).select(
         "doc_id", F.col(label).cast("int").alias("label")
@@ -29,5 +29,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_tex
         known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts) for value in (0, 1)
     ]
     chosen = F.broadcast(picked[0].unionByName(picked[1]))
-    rows = documents.select("doc_id", "text").join(chosen, "doc_id").where("text is not null").toPandas()
+    return documents.select("doc_id", "text").join(chosen, "doc_id").where("text is not null")
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_texts: int) -> pd.DataFrame:
+    """The ``labelled_rows`` in order on the driver."""
+    rows = labelled_rows(documents, labels, label, max_texts).toPandas()
     return rows.sort_values(["doc_id", "text"]).reset_index(drop=True)

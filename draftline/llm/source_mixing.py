@@ -50,13 +50,16 @@ def targets(sizes: list[int], weights: list[float], total: float, most: float =
 
 
 def draw_blocks(sizes: np.ndarray, target: float) -> np.ndarray:
-    """How often each block is taken: every full pass takes all, the last one those that still fit, in their order."""
+    """How often each block is taken: every full pass takes all, the last one those that still fit, in their order.
+
+    No block is taken more than ``MOST_REPEATS`` times, also not one without words, which always fits.
+    """
     total = sizes.sum()
     if not total:
         return np.zeros(len(sizes), int)
     passes = int(target // total)
     left, extra = target - passes * total, np.zeros(len(sizes), int)
-    for i, size in enumerate(sizes):
+    for i, size in enumerate(sizes if passes < MOST_REPEATS else ()):
         if size <= left:
             extra[i], left = 1, left - size
     skipped = np.where(extra, np.inf, sizes)
@@ -122,30 +125,31 @@ def plan_mix(
 
 def with_draws(documents: DataFrame, draws: DataFrame) -> DataFrame:
     """Documents with ``drawn_shards``, the shard of every time the mix takes them; null for those it leaves out."""
-    drawn = F.broadcast(draws.select(F.col("source").alias("drawn_source"), "block", F.col("shards").alias("drawn_shards")))
-    same = documents["source"].eqNullSafe(drawn["drawn_source"]) & (block_of(documents["doc_id"]) == drawn["block"])
-    return documents.join(drawn, same, "left").drop("drawn_source", "block")
+    drawn = F.broadcast(draws.select(F.col("source").alias("drawn_source"), F.col("block").alias("drawn_block"), F.col("shards").alias("drawn_shards")))
+    same = documents["source"].eqNullSafe(drawn["drawn_source"]) & (block_of(documents["doc_id"]) == drawn["drawn_block"])
+    return documents.join(drawn, same, "left").drop("drawn_source", "drawn_block")
 
 
 def mix(documents: DataFrame, shards: int = 16, **settings) -> DataFrame:
     """The mixed documents with the columns they came with; one taken twice is there twice.
 
-    Rows are partitioned by shard and shuffled within it.
+    Rows are ordered by shard and shuffled within it, over as many tasks as their size needs. Columns whose names start
+    with ``drawn_`` are not allowed.
     """
     plan = plan_mix(documents, shards=shards, **settings)
     taken = with_draws(documents, plan.draws).where("drawn_shards is not null")
     rows = taken.withColumn("drawn_shards", F.explode("drawn_shards")).withColumn("drawn_order", F.xxhash64("doc_id", "drawn_shards", F.lit("order")))
-    mixed = rows.repartitionByRange(shards, "drawn_shards", "drawn_order").sortWithinPartitions("drawn_shards", "drawn_order")
+    mixed = rows.repartitionByRange("drawn_shards", "drawn_order").sortWithinPartitions("drawn_shards", "drawn_order")
     return mixed.select(*documents.columns)
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How many words the mix takes of every document, beside its source's size and target."""
+    """How many words the mix takes of every document, beside its source's size and target, and the shards it goes to."""
     documents = read_table(spark, root, "documents").select("doc_id", "source", "text")
     plan = plan_mix(documents)
     sources = F.broadcast(plan.sources.withColumnRenamed("source", "named"))
     sized = with_draws(documents, plan.draws).withColumn("size", word_count(F.col("text")))
     taken = F.col("size") * F.coalesce(F.size("drawn_shards"), F.lit(0))
     return sized.join(sources, F.col("source").eqNullSafe(F.col("named")), "left").select(
-        "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken")
+        "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), F.col("drawn_shards").alias("shards")
     )

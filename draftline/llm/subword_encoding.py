@@ -35,6 +35,8 @@ LETTERS = "0-9A-Za-zÀ-ÖØ-öø-ɏ"
 UNIT = f"\n|{SPACE}*[^{SPACE}\n{LETTERS}]*(?:[{LETTERS}]+_[^{SPACE}\n]*|[{LETTERS}]+)|{SPACE}*[^{SPACE}\n{LETTERS}]+|{SPACE}+"
 DICTIONARY_UNITS = 1 << 17
 COUNTED_UNITS = 200_000
+#: Units whose ids a worker remembers.
+RARE_UNITS = 600_000
 #: Texts whose ids a worker holds at once.
 CHUNK_ROWS = 500
 LONGEST_UNIT = 32
@@ -199,7 +201,7 @@ def encoder(texts: DataFrame, table: PieceTable):
     @F.pandas_udf("ids array<int>, restored boolean")
     def encode(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known, table = shared.value
-        rare = Memo(lambda unit: known.get(unit) or table.ids(merged(unit, table.ranks)), limit=100_000)
+        rare = Memo(lambda unit: known.get(unit) or table.ids(merged(unit, table.ranks)), limit=RARE_UNITS)
         split, written = re.compile(UNIT).findall, table.written()
 
         def ids(text: str | None) -> np.ndarray:

@@ -8,6 +8,7 @@ learns them passage by passage, and a text is as toxic as its worst passage, how
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftline.llm.labelled import held_out, labelled_sample, read_table
+from draftline.llm.labelled import held_out, labelled_rows, read_table
 
 PASSAGE_WORDS = 16
 BUCKET_BITS = 18
@@ -156,9 +157,20 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
 
 def fit(documents: DataFrame, labels: DataFrame, max_texts: int = 2000) -> ToxicityModel:
-    """Train on at most ``max_texts`` labelled documents of each class outside the held-out fifth."""
-    sample = labelled_sample(documents, labels, "toxic", max_texts)
-    return train(sample["text"].tolist(), sample["label"].tolist())
+    """Train on at most ``max_texts`` labelled documents of each class outside the held-out fifth.
+
+    One task trains, so that the driver holds only the finished model. Without labelled documents every text scores
+    near 0.
+    """
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sample = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "label": []}), *batches]).sort_values(["doc_id", "text"])
+        model = train(sample["text"].tolist(), sample["label"].astype(int).tolist())
+        yield pd.DataFrame({"gram_scores": [model.gram_scores], "scale": [model.scale], "offset": [model.offset]})
+
+    sample = labelled_rows(documents, labels, "toxic", max_texts).repartition(1)
+    learnt = sample.mapInPandas(learn, "gram_scores array<float>, scale double, offset double").toPandas()
+    return ToxicityModel(*learnt.iloc[0]) if len(learnt) else train([], [])
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -114,13 +114,28 @@ def test_mix_reaches_its_targets(spark):
     mixed = source_mixing.mix(table, shards=4).collect()
     for row in mixed:
         taken[row.source] += sizes[row.doc_id]
+    # The share of one weight at which the capped targets add up to 150 % of all words, found by halving.
+    totals = {source: sum(sizes[i] for i, _, s in rows if s == source) for source in taken}
+    weights, low, high = {"a": 3, "b": 1, "c": 2, None: 3}, 0.0, 1e6
+    for _ in range(100):
+        middle = (low + high) / 2
+        targets = {source: min(2 * totals[source], weights[source] * middle) for source in totals}
+        low, high = (middle, high) if sum(targets.values()) < 1.5 * sum(totals.values()) else (low, middle)
     for row in plan.sources.collect():
-        assert row.target <= 2 * row.source_size
+        assert row.target == pytest.approx(targets[row.source]) and row.source_size == totals[row.source]
         assert abs(taken[row.source] - row.target) <= 40
     assert sorted(map(str, mixed)) == sorted(map(str, source_mixing.mix(table.repartition(7), shards=4).collect()))
     assert source_mixing.mix(table.where("false")).count() == 0
 
 
+def test_no_document_is_mixed_in_more_than_twice(spark):
+    rows = [(i, " " if i % 2 else "two words", "small" if i < 8 else "large", 5) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, block int")
+    for weights in ((1.0, 1000.0), (1000.0, 1.0)):
+        times = source_mixing.mix(table, weights=weights, shards=3).groupBy("doc_id").count()
+        assert times.agg(F.max("count")).first()[0] == 2
+
+
 def test_pieces_equal_the_models_own_and_decode(documents):
     model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     for row in subword_encoding.encoded_documents(documents).collect():
