@@ -15,7 +15,7 @@ import math
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -56,6 +56,8 @@ class PieceTable:
 
     def ids(self, parts: list[str]) -> tuple[int, ...]:
         """Ids of a unit's parts."""
+        if all(map(self.numbers.__contains__, parts)):
+            return tuple(map(self.numbers.__getitem__, parts))
         known = [(self.numbers[p],) if p in self.numbers else tuple(self.first_byte + b for b in p.encode("utf-8", "replace")) for p in parts]
         return tuple(chain.from_iterable(known))
 
@@ -204,15 +206,18 @@ def encoder(texts: DataFrame, table: PieceTable):
         rare = Memo(lambda unit: known.get(unit) or table.ids(merged(unit, table.ranks)), limit=RARE_UNITS)
         split, written = re.compile(UNIT).findall, table.written()
 
-        def ids(text: str | None) -> np.ndarray:
+        def ids(text: str | None) -> list[int]:
             units = split(SPACE + text.replace(" ", SPACE)) if text else ()
-            return np.fromiter(chain.from_iterable(map(rare.__getitem__, units)), np.int32)
+            return list(chain.from_iterable(map(rare.__getitem__, units)))
 
         for column in columns:
             for at in range(0, len(column), CHUNK_ROWS):
                 texts = column[at : at + CHUNK_ROWS]
-                found = [ids(text) for text in texts]
-                restored = [decoded(some, written) == (text or "") for some, text in zip(found, texts, strict=True)]
+                found, restored = [], []
+                for text in texts:
+                    some = ids(text)
+                    found.append(np.array(some, np.int32))
+                    restored.append(decoded(some, written) == (text or ""))
                 yield pd.DataFrame({"ids": found, "restored": restored})
 
     return encode
@@ -229,7 +234,7 @@ def decoder(table: PieceTable):
     return decode
 
 
-def decoded(ids: np.ndarray, written: list[bytes]) -> str:
+def decoded(ids: Iterable[int], written: list[bytes]) -> str:
     """The text of piece ids, without the space that every encoding starts with."""
     return b"".join([written[i] for i in ids]).decode("utf-8", "replace")[1:]
 
