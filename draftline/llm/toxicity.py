@@ -169,8 +169,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_texts: int = 2000) -> Toxic
         yield pd.DataFrame({"gram_scores": [model.gram_scores], "scale": [model.scale], "offset": [model.offset]})
 
     sample = labelled_rows(documents, labels, "toxic", max_texts).repartition(1)
-    learnt = sample.mapInPandas(learn, "gram_scores array<float>, scale double, offset double").toPandas()
-    return ToxicityModel(*learnt.iloc[0]) if len(learnt) else train([], [])
+    learnt = sample.mapInPandas(learn, "gram_scores array<float>, scale double, offset double").first()
+    return ToxicityModel(np.array(learnt["gram_scores"], np.float32), learnt["scale"], learnt["offset"]) if learnt else train([], [])
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
