@@ -17,7 +17,6 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -36,8 +35,8 @@ LETTERS = "0-9A-Za-zÀ-ÖØ-öø-ɏ"
 UNIT = f"\n|{SPACE}*[^{SPACE}\n{LETTERS}]*(?:[{LETTERS}]+_[^{SPACE}\n]*|[{LETTERS}]+)|{SPACE}*[^{SPACE}\n{LETTERS}]+|{SPACE}+"
 DICTIONARY_UNITS = 1 << 17
 COUNTED_UNITS = 200_000
-#: Units whose ids a worker remembers.
-RARE_UNITS = 600_000
+#: Units whose ids a task remembers.
+RARE_UNITS = 300_000
 #: Texts whose ids a worker holds at once.
 CHUNK_ROWS = 500
 LONGEST_UNIT = 32
@@ -194,36 +193,22 @@ def dictionary(texts: DataFrame, table: PieceTable, size: int = DICTIONARY_UNITS
     }
 
 
-@dataclass
-class UnitIds:
-    """Ids of units: those of the dictionary, and others as they come up.
-
-    A worker keeps what it has merged for its next task, since tasks of one job share the broadcast object.
-    """
-
-    dictionary: dict[str, tuple[int, ...]]
-    table: PieceTable
-
-    @cached_property
-    def of(self) -> Memo:
-        return Memo(lambda unit: self.dictionary.get(unit) or self.table.ids(merged(unit, self.table.ranks)), limit=RARE_UNITS)
-
-
 def encoder(texts: DataFrame, table: PieceTable):
     """A function from a text column to its piece ids and whether they decode to exactly that text.
 
     Its dictionary is made for ``texts``. Any text can be encoded, not only those. A null or empty text has no ids.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(UnitIds(dictionary(texts, table), table))
+    shared = texts.sparkSession.sparkContext.broadcast((dictionary(texts, table), table))
 
     @F.pandas_udf("ids array<int>, restored boolean")
     def encode(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = shared.value.of
-        split, written = re.compile(UNIT).findall, shared.value.table.written()
+        known, table = shared.value
+        rare = Memo(lambda unit: known.get(unit) or table.ids(merged(unit, table.ranks)), limit=RARE_UNITS)
+        split, written = re.compile(UNIT).findall, table.written()
 
         def ids(text: str | None) -> list[int]:
             units = split(SPACE + text.replace(" ", SPACE)) if text else ()
-            return list(chain.from_iterable(map(known.__getitem__, units)))
+            return list(chain.from_iterable(map(rare.__getitem__, units)))
 
         for column in columns:
             for at in range(0, len(column), CHUNK_ROWS):
