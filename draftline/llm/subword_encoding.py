@@ -36,7 +36,7 @@ UNIT = f"\n|{SPACE}*[^{SPACE}\n{LETTERS}]*(?:[{LETTERS}]+_[^{SPACE}\n]*|[{LETTER
 DICTIONARY_UNITS = 1 << 17
 COUNTED_UNITS = 200_000
 #: Units whose ids a task remembers.
-RARE_UNITS = 300_000
+RARE_UNITS = 200_000
 #: Texts whose ids a worker holds at once.
 CHUNK_ROWS = 500
 LONGEST_UNIT = 32
