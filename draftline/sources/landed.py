@@ -92,8 +92,17 @@ class Landing:
         return self.table("pick_docs")
 
     def live_stats(self) -> DataFrame:
-        """The score lines with the declared stats; ``live_stats_as_landed`` has every other one as well."""
-        return self.table("live_stats")
+        """The score lines. A stat in Parquet files that the schema does not declare raises an error that names it.
+
+        ``live_stats_as_landed`` reads those as well.
+        """
+        lines = self.table("live_stats")
+        if self.fmt == "parquet":
+            landed = self.spark.read.option("mergeSchema", True).parquet(self.path("live_stats")).schema["stats"].dataType
+            new = sorted(set(landed.fieldNames()) - set(lines.schema["stats"].dataType.fieldNames()))
+            if new:
+                raise ValueError(f"live_stats has stats without a declared type: {', '.join(new)}")
+        return lines
 
     def live_stats_as_landed(self) -> DataFrame:
         """The score lines with every stat that some file carries, declared or not."""

@@ -113,14 +113,15 @@ def wider_feed(spark, data_dir, scratch):
     return scratch
 
 
-def test_undeclared_stats_are_kept(spark, wider_feed):
+def test_undeclared_stats_are_kept(spark, data_dir, wider_feed):
     got = loads.all_stat_fields(spark, wider_feed)
     names = {r.stat for r in got.select("stat").distinct().collect()}
     assert {"stats_saves", "stats_form", "stats_hurt", "stats_total_points"} <= names
     assert not names & {"stats_bonus", "stats_teams"}
     for wrong in ("stat = 'stats_saves' and value != gw * 2", "stat = 'stats_form' and value != 1.5", "stat = 'stats_hurt' and value != int(gw = 3)"):
         assert got.where(wrong).isEmpty()
-    assert got.count() == len(names) * loads.load_player_stats(spark, wider_feed).count()
+    players = loads.load_player_stats(spark, f"{data_dir}/sf0.001").select("id", "gw")
+    assert got.count() == len(names) * players.count() and got.join(players, ["id", "gw"], "left_anti").isEmpty()
 
 
 def test_forecasts_are_no_worse_than_own_means_and_ignore_later_weeks(spark, data_dir):
