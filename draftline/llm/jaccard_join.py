@@ -5,7 +5,8 @@ shingle within a short prefix of both. Shingles of a frequent class would bring
 else in common, so for these the prefix is extended by one and pairs of shingles are indexed instead. Texts under one
 key are compared with the key's first text, and then with those under the key that are still in another group, so a
 large group of near copies costs about one comparison a text, and no link is lost. A sketch of each set bounds how much
-two sets differ, which rules out most texts that only come close; the other candidates are verified exactly.
+two sets differ, which rules out most texts that only come close; long texts have a second sketch that grows with them.
+The other candidates are verified exactly.
 """
 
 from __future__ import annotations
@@ -88,23 +89,42 @@ def index_keys(shingles: np.ndarray, classes: np.ndarray, usual: float, percent:
     return np.concatenate([singles if both else singles[~frequent[:prefix]], pairs])
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+def parity_sketch(shingles: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
     """For each bit, whether an odd number of shingles falls on it.
 
     Every bit in which two sketches differ stands for at least one shingle that only one of the sets has.
     """
-    bits = np.bincount((shingles & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    bits = np.bincount((shingles & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def wide_sketch(shingles: np.ndarray) -> np.ndarray | None:
+    """A sketch of at least one bit a shingle, its words a power of two; none if the usual sketch has as many."""
+    words = 1 << (max(0, len(shingles) - 1) // 64).bit_length()
+    return parity_sketch(shingles, words) if words > SKETCH_WORDS else None
+
+
 def may_link(n: Column, sketch: Column, other_n: Column, other_sketch: Column, percent: int) -> Column:
     """False only where sizes and sketches prove that two sets are less than ``percent`` similar."""
     differ = sum((F.bit_count(sketch[i].bitwiseXOR(other_sketch[i])) for i in range(SKETCH_WORDS)), F.lit(0))
     return (100 * n >= percent * other_n) & (100 * other_n >= percent * n) & ((100 + percent) * differ <= (100 - percent) * (n + other_n))
 
 
+def may_link_wide(n: Column, wide: Column, other_n: Column, other_wide: Column, percent: int) -> Column:
+    """The same for wide sketches, of which one may be twice as wide. True where a set has none."""
+
+    def folded(sketch: Column, other: Column) -> Column:
+        half = (F.size(sketch) / 2).cast("int")
+        halves = F.zip_with(F.slice(sketch, 1, half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) > F.size(other), halves).otherwise(sketch)
+
+    bits = F.zip_with(folded(wide, other_wide), folded(other_wide, wide), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, some: total + some)
+    return F.coalesce((100 + percent) * differ <= (100 - percent) * (n + other_n), F.lit(True))
+
+
 def signatures(documents: DataFrame, size: int, percent: int, classes: np.ndarray) -> DataFrame:
-    """id, n_shingles, a hash of the whole set (null if empty), its sketch, and the index keys of every text."""
+    """id, n_shingles, a hash of the whole set (null if empty), its sketches, and the index keys of every text."""
 
     usual = float(classes.mean())
     shared = documents.sparkSession.sparkContext.broadcast(classes.astype(np.int32) if classes.max(initial=0) < 1 << 31 else classes)
@@ -119,11 +139,12 @@ def signatures(documents: DataFrame, size: int, percent: int, classes: np.ndarra
                     "n_shingles": [len(s) for s in sets],
                     "same": [xxh3_128_hexdigest(s.tobytes()) if len(s) else None for s in sets],
                     "sketch": [parity_sketch(s) for s in sets],
+                    "wide": [wide_sketch(s) for s in sets],
                     "keys": [index_keys(s, shared.value, usual, percent).view(np.int64) for s in sets],
                 }
             )
 
-    return documents.mapInPandas(sign, "id long, n_shingles long, same string, sketch array<long>, keys array<long>")
+    return documents.mapInPandas(sign, "id long, n_shingles long, same string, sketch array<long>, wide array<long>, keys array<long>")
 
 
 def id_slots(ids: DataFrame) -> DataFrame:
@@ -135,6 +156,16 @@ def hash_slot(name: str) -> Column:
     return F.pmod(F.xxhash64(name), F.lit(1 << 20))
 
 
+def plausible(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) without those that the wide sketches of two long texts rule out."""
+    long_texts = signed.where("wide is not null").select("id", "n_shingles", "wide")
+    long_texts = long_texts.join(id_slots(pairs.select(F.explode(F.array("a", "b")))), hash_slot("id") == F.col("slot"), "left_semi").dropDuplicates(["id"])
+    left = long_texts.toDF("a", "n_a", "wide_a")
+    right = long_texts.toDF("b", "n_b", "wide_b")
+    possible = may_link_wide(F.col("n_a"), F.col("wide_a"), F.col("n_b"), F.col("wide_b"), percent)
+    return pairs.join(left, "a", "left").join(right, "b", "left").where(possible).select("a", "b")
+
+
 def similar(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose texts are at least ``percent`` similar."""
 
@@ -180,7 +211,7 @@ def jaccard_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
 
     to_first = shared.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     to_first = to_first.join(sketches, F.col("b") == F.col("id")).join(other_sketches, (F.col("a") == F.col("other_id")) & possible).select("a", "b").checkpoint()
-    links = similar(to_first, documents, size, percent).checkpoint()
+    links = similar(plausible(to_first, signed, percent), documents, size, percent).checkpoint()
     groups = component_ids(links)
     placed = shared.join(groups, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     apart = placed.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low != high").select("key")
@@ -188,8 +219,8 @@ def jaccard_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     other = open_rows.select("key", *(F.col(c).alias(f"other_{c}") for c in open_rows.columns if c != "key"))
     apart_pair = (F.col("id") < F.col("other_id")) & (F.col("component_id") != F.col("other_component_id"))
     rest = open_rows.join(other.withColumnRenamed("key", "other_key"), (F.col("key") == F.col("other_key")) & apart_pair & possible)
-    rest = rest.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct().join(to_first, ["a", "b"], "left_anti")
-    more = similar(rest, documents, size, percent)
+    rest = rest.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct().join(to_first, ["a", "b"], "left_anti").checkpoint()
+    more = similar(plausible(rest, signed, percent), documents, size, percent)
     joined = component_ids(groups.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(more))
     of_class = classes.withColumnRenamed("id", "shown").join(joined.withColumnRenamed("id", "shown"), "shown", "left")
     found = signed.select("id", "n_shingles", "same").join(of_class.select("same", F.coalesce("component_id", "shown").alias("component_id")), "same", "left")

@@ -16,6 +16,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from draftline.llm import (
+    components,
     embedding_dedup,
     html_text,
     jaccard_join,
@@ -324,3 +325,33 @@ def test_sketches_never_rule_out_similar_sets(spark):
         rows.append((n, jaccard_join.parity_sketch(left).tolist(), len(right), jaccard_join.parity_sketch(right).tolist()))
     table = spark.createDataFrame(rows, "n long, s array<long>, m long, t array<long>")
     assert table.where(jaccard_join.may_link(*map(F.col, ("n", "s", "m", "t")), 90)).count() == len(rows)
+
+
+def test_wide_sketches_rule_out_different_long_texts_only(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for n in (513, 1020, 5000, 40_000):
+        left = rng.integers(0, 1 << 63, n).astype(np.uint64)
+        near = np.concatenate([left[: n - n // 25], rng.integers(0, 1 << 63, n // 20).astype(np.uint64)])
+        other = rng.integers(0, 1 << 63, n).astype(np.uint64)
+        assert len(np.intersect1d(left, near)) >= 0.9 * len(np.union1d(left, near))
+        for right, same in ((near, True), (other, False), (left[:100], True)):
+            wide = [None if w is None else w.tolist() for w in map(jaccard_join.wide_sketch, (left, right))]
+            rows.append((n, wide[0], len(right), wide[1], same))
+    table = spark.createDataFrame(rows, "n long, s array<long>, m long, t array<long>, same boolean")
+    assert table.where(jaccard_join.may_link_wide(*map(F.col, ("n", "s", "m", "t")), 90) != F.col("same")).count() == 0
+
+
+def test_components_equal_brute_force_with_hot_and_rare_nodes(spark, monkeypatch):
+    rng = random.Random(6)
+    links = [(900, i) for i in range(300)] + [(rng.randint(1000, 1400), rng.randint(1000, 1400)) for _ in range(260)]
+    links += [(i, i + 1) for i in range(2000, 2060)] + [(5000, 5000), (299, 300)]
+    want = {}
+    for a, b in links:
+        if a != b:
+            joined = want.get(a, {a}) | want.get(b, {b})
+            want.update(dict.fromkeys(joined, joined))
+    monkeypatch.setattr(components, "HOT_PARTS", 20)
+    got = components.component_ids(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r.id: r.component_id for r in got} == {i: min(group) for i, group in want.items()}
+    assert len(got) == len(want)
