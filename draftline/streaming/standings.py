@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftline.functions.selection import DOCUMENTS_PER_TASK, SQUAD_SLOTS, by_team
 from draftline.operators import loaders, validation
 from draftline.operators import standings as st
 from draftline.operators.scoring import scored_picks
@@ -55,7 +56,7 @@ def refresh_standings(landing: Landing, store: Store, from_gw: int) -> None:
         if store.exists("standings"):
             written = spark.read.parquet(store.path("standings")).where(F.col("gw") < start)
             earlier = written.groupBy(*st.TEAM).agg(F.max_by("overall_points", "gw").alias("overall_points"))
-    picks = stored.repartition("league_id", "team_id")
+    picks = by_team(stored, DOCUMENTS_PER_TASK * SQUAD_SLOTS)
     # Every team ranked in a league and gameweek has stored slots there, so their count bounds the rank groups.
     bound = st.league_week_bound(stored.select("league_id", "gw"))
     table = st.standings(scored_picks(picks, pairs, stats, calendar), bound, earlier)
