@@ -39,11 +39,12 @@ def changed_gameweeks(landing: Landing, feeds: tuple[str, ...], max_files_per_tr
 
 def rebuild_gameweeks(landing: Landing, store: Store, feed: str, gws: list[int]) -> DataFrame:
     """Reload the stored table of ``feed`` for ``gws`` from everything landed."""
-    if feed == "pick_docs":
-        rows = loaders.player_picks(landing.pick_docs().where(F.col("gw").isin(gws)))
+    squads = feed == "pick_docs"
+    if squads:
+        rows = loaders.player_picks(landing.pick_docs().where(F.col("gw").isin(gws)), by_gw=True)
     else:
         rows = loaders.player_stats(landing.live_stats().where(F.col("gw").isin(gws)))
-    return store.replace_gw_set(FEEDS[feed], rows, gws)
+    return store.replace_gw_set(FEEDS[feed], rows, gws, gathered=squads)
 
 
 def apply_changes(landing: Landing, store: Store, after: Callable[[dict[str, list[int]]], None] | None = None):
