@@ -7,7 +7,8 @@ import re
 from pyspark.sql import functions as F
 
 from draftline.functions.selection import by_team
-from draftline.operators import loaders
+from draftline.operators import loaders, scoring
+from draftline.plans import reports
 from draftline.sources.landed import Landing
 
 
@@ -34,3 +35,23 @@ def test_repeated_elements_keep_their_lowest_known_slot(spark):
     )
     slots = loaders.document_slots(docs).select("element", "position", "played", "sub_in", "sub_out")
     assert sorted(map(tuple, slots.collect())) == [(7, 3, True, True, False), (8, None, False, False, False), (9, 2, True, False, True)]
+
+
+def test_many_stats_do_not_shuffle_the_squad_slots(spark):
+    weeks = 30
+    stats = spark.range(70_001 * weeks).select((F.col("id") / weeks).cast("long").alias("id"), (F.col("id") % weeks + 1).cast("int").alias("gw"))
+    stats = stats.withColumns({"stats_total_points": F.col("id") + F.col("gw"), **{c: F.lit(1) for c in scoring.OTHER_STATS}})
+    pairs = spark.range(10).select(F.col("id").alias("draft_id"), (F.col("id") + 100).alias("fantasy_id"), F.lit("A").alias("web_name"), F.lit(1).alias("draft_rank"))
+    picks = spark.createDataFrame([(1, 2, 3, 4, 5, True), (1, 2, 31, 4, 5, True)], "league_id long, team_id long, gw int, element long, position int, played boolean")
+    calendar = spark.createDataFrame([(3, "August"), (31, "March")], "id int, month string")
+    scored = scoring.scored_picks(by_team(picks), pairs, stats, calendar)
+    slot_shuffles = re.findall(r"Exchange hashpartitioning\(fantasy_id[^)]*gw", _plan(scored))
+    assert not slot_shuffles
+    assert [tuple(r) for r in scored.select("gw", "fantasy_id", "points", "month").collect()] == [(3, 104, 107, "August")]
+
+
+def test_one_shuffle_of_the_documents_serves_the_monthly_table(spark, data_dir):
+    plan = _plan(reports.monthly_table(spark, f"{data_dir}/sf0.001"))
+    shuffled = re.findall(r"Exchange hashpartitioning\([^\n]*REPARTITION_BY_NUM[^\n]*\n[^\n]*Project ([^\n]*)\n[^\n]*Filter ([^\n]*)", plan)
+    # Spark runs equal shuffles of one plan once.
+    assert len(shuffled) > 1 and len({re.sub(r"#\d+", "", str(rows)) for rows in shuffled}) == 1, shuffled
