@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from draftline.functions.selection import by_team
 from draftline.operators import loaders, scoring
-from draftline.plans import reports
+from draftline.plans import reports, squads
+from draftline.plans.model import League
 from draftline.sources.landed import Landing
 
 
@@ -55,3 +56,15 @@ def test_one_shuffle_of_the_documents_serves_the_monthly_table(spark, data_dir):
     shuffled = re.findall(r"Exchange hashpartitioning\([^\n]*REPARTITION_BY_NUM[^\n]*\n[^\n]*Project ([^\n]*)\n[^\n]*Filter ([^\n]*)", plan)
     # Spark runs equal shuffles of one plan once.
     assert len(shuffled) > 1 and len({re.sub(r"#\d+", "", str(rows)) for rows in shuffled}) == 1, shuffled
+
+
+def test_squad_slots_get_their_points_without_being_grouped(spark, data_dir):
+    league = League.from_root(spark, f"{data_dir}/sf0.001")
+    for slots in (league.squad_scores, league.unscored):
+        keys = re.findall(r"Aggregate\(keys?=\[([^\]]*)\]", _plan(slots))
+        assert keys and not any("team_id" in key and "element" in key for key in keys), keys
+
+
+def test_actions_meet_a_team_and_player_once_a_season(spark, data_dir):
+    keys = re.findall(r"Aggregate\(keys?=\[([^\]]*)\]", _plan(squads.points_by_action(spark, f"{data_dir}/sf0.001")))
+    assert any("team_id" in key and "fantasy_id" in key and "gw" not in key for key in keys), keys
