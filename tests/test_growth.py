@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from draftline.functions.selection import by_team
 from draftline.operators import loaders, scoring
-from draftline.plans import reports, squads
+from draftline.operators import reports as tables
+from draftline.plans import refresh, reports, squads
 from draftline.plans.model import League
 from draftline.sources.landed import Landing
 
@@ -68,3 +69,15 @@ def test_squad_slots_get_their_points_without_being_grouped(spark, data_dir):
 def test_actions_meet_a_team_and_player_once_a_season(spark, data_dir):
     keys = re.findall(r"Aggregate\(keys?=\[([^\]]*)\]", _plan(squads.points_by_action(spark, f"{data_dir}/sf0.001")))
     assert any("team_id" in key and "fantasy_id" in key and "gw" not in key for key in keys), keys
+
+
+def test_published_reports_gather_the_squads_once(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    seasons = tables.squad_seasons(League.from_root(spark, root).scored)
+    assert not re.findall(r"Exchange hashpartitioning\(league_id[^)]*element", _plan(seasons))
+    refresh.publish_reports(spark, root, store=None, out=scratch)
+    for name in ("top_scorers_by_month", "top_scorers", "form_guide_all_stats", "month_list", "standings"):
+        direct = getattr(reports, name)(spark, root)
+        published = spark.read.parquet(f"{scratch}/{name}").select(*direct.columns)
+        assert published.dtypes == direct.dtypes
+        assert sorted(map(repr, published.collect())) == sorted(map(repr, direct.collect())), name
