@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from draftline.functions.selection import by_team
@@ -12,6 +13,7 @@ from draftline.operators import reports as tables
 from draftline.plans import refresh, reports, squads
 from draftline.plans.model import League
 from draftline.sources.landed import Landing
+from draftline.sources.store import Store
 
 
 def _plan(df) -> str:
@@ -81,3 +83,16 @@ def test_published_reports_gather_the_squads_once(spark, data_dir, scratch):
         published = spark.read.parquet(f"{scratch}/{name}").select(*direct.columns)
         assert published.dtypes == direct.dtypes
         assert sorted(map(repr, published.collect())) == sorted(map(repr, direct.collect())), name
+
+
+def test_a_checked_store_is_not_searched_for_duplicates_again(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    problems = refresh.store_consistency(spark, root)
+    assert "element" not in _plan(problems)
+    refresh.bootstrap_load(spark, root, store=scratch)
+    picks = Store(spark, scratch).read("player_picks")
+    picks.where("gw = 1").limit(1).write.mode("append").partitionBy("gw").parquet(f"{scratch}/player_picks")
+    listed = refresh.store_consistency(spark, root, store=scratch, fail_on_duplicates=False)
+    assert [r["rows"] for r in listed.where("problem = 'duplicate_pick'").collect()] == [2]
+    with pytest.raises(refresh.DuplicateRowsError):
+        refresh.store_consistency(spark, root, store=scratch)
