@@ -58,8 +58,8 @@ def refresh_standings(landing: Landing, store: Store, from_gw: int) -> None:
             earlier = written.groupBy(*st.TEAM).agg(F.max_by("overall_points", "gw").alias("overall_points"))
     picks = by_team(stored, DOCUMENTS_PER_TASK * SQUAD_SLOTS)
     # Every team ranked in a league and gameweek has stored slots there, so their count bounds the rank groups.
-    bound = st.league_week_bound(stored.select("league_id", "gw"))
-    table = st.standings(scored_picks(picks, pairs, stats, calendar), bound, earlier)
+    bound, slots = st.league_week_sizes(stored.select("league_id", "gw"))
+    table = st.standings(scored_picks(picks, pairs, stats, calendar), bound, earlier, team_weeks=slots // SQUAD_SLOTS)
     if earlier is not None:
         # The table reads partitions of the folder that it is written to, so it must be whole before the write.
         checkpoint_root(spark)

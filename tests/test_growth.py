@@ -7,8 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from draftline.functions.selection import by_team
-from draftline.operators import loaders, scoring
+from draftline.functions.selection import by_player, by_team
+from draftline.operators import loaders, scoring, standings
 from draftline.operators import reports as tables
 from draftline.plans import refresh, reports, squads
 from draftline.plans.model import League
@@ -96,3 +96,14 @@ def test_a_checked_store_is_not_searched_for_duplicates_again(spark, data_dir, s
     assert [r["rows"] for r in listed.where("problem = 'duplicate_pick'").collect()] == [2]
     with pytest.raises(refresh.DuplicateRowsError):
         refresh.store_consistency(spark, root, store=scratch)
+
+
+def test_more_player_weeks_are_dealt_to_more_tasks(spark):
+    rows = spark.range(10)
+    assert [by_player(rows, "id", weeks).rdd.getNumPartitions() for weeks in (10, 300_000, 2_000_001)] == [2, 3, 21]
+
+
+def test_ranking_tasks_grow_with_the_team_weeks(spark, data_dir):
+    scored = League.from_root(spark, f"{data_dir}/sf0.001").scored
+    table = standings.standings(scored, 100, team_weeks=1_200_000)
+    assert re.search(r"Exchange hashpartitioning\(league_id[^,]*, gw[^,]*, 12\), REPARTITION_BY_NUM", _plan(table))
