@@ -107,3 +107,10 @@ def test_ranking_tasks_grow_with_the_team_weeks(spark, data_dir):
     scored = League.from_root(spark, f"{data_dir}/sf0.001").scored
     table = standings.standings(scored, 100, team_weeks=1_200_000)
     assert re.search(r"Exchange hashpartitioning\(league_id[^,]*, gw[^,]*, 12\), REPARTITION_BY_NUM", _plan(table))
+
+
+def test_settling_a_month_ranks_only_its_weeks(spark, data_dir):
+    league = League.from_root(spark, f"{data_dir}/sf0.001")
+    table = league.monthly_tables_of(["October"])
+    assert re.search(r"Filter [^\n]*month#\d+ = October", _plan(table).split("Window [row_number()")[-1]), _plan(table)
+    assert sorted(map(repr, table.collect())) == sorted(map(repr, league.monthly_tables.where("month = 'October'").collect()))
